@@ -24,7 +24,9 @@ from farebox.operators import quality as Q
 from farebox.plans import layers
 from farebox.sources.lake import Lake, scratch_root
 from farebox.sources.raw import read_raw_trips, read_zone_lookup, scan_period
-from farebox.trips import DEFAULT_LOAD_TIME, SILVER_COLUMNS
+from farebox.functions.periods import source_file_name
+from farebox.streaming import jobs as ST
+from farebox.trips import DEFAULT_LOAD_TIME, PERIOD_COLUMNS, RAW_TABLES, SILVER_COLUMNS
 
 SETTINGS = layers.RunSettings()
 
@@ -314,4 +316,62 @@ def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return P.layer_row_reconciliation(conf, dedup, slv, layers.gold_frame(slv))
 
 
+# -- streaming ----------------------------------------------------------------
+
+def _raw_sources(folder: str) -> dict[str, tuple[str, str]]:
+    return {v: (folder.rstrip("/"), f"{t}.parquet") for v, t in RAW_TABLES.items()}
+
+
+def _stream_bronze(spark: SparkSession, folder: str) -> str:
+    root = scratch_root(spark, "stream")
+    ST.stream_bronze(spark, _raw_sources(folder), f"{root}/bronze", f"{root}/_checkpoints",
+                     DEFAULT_LOAD_TIME)
+    return root
+
+
+def _stream_silver(spark: SparkSession, folder: str) -> str:
+    root = _stream_bronze(spark, folder)
+    bronze = {v: f"{root}/bronze/{v}" for v in RAW_TABLES}
+    ST.stream_silver(spark, bronze, zone_lookup(spark, folder), f"{root}/silver",
+                     f"{root}/_checkpoints/silver")
+    return root
+
+
+def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw files streamed into bronze; rows and columns landed per period."""
+    root = _stream_bronze(spark, folder)
+    out = None
+    for v in RAW_TABLES:
+        df = spark.read.parquet(f"{root}/bronze/{v}")
+        width = len([c for c in df.columns if c not in PERIOD_COLUMNS])
+        per = df.groupBy(*PERIOD_COLUMNS).agg(F.count(F.lit(1)).alias("rows_written")).select(
+            *PERIOD_COLUMNS, source_file_name().alias("source_file"), "rows_written",
+            F.lit(width).alias("columns_written"),
+        )
+        out = per if out is None else out.unionByName(per)
+    return out
+
+
+def stream_silver_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver built by the streaming dedup and enrichment; the sink read back."""
+    root = _stream_silver(spark, folder)
+    return spark.read.parquet(f"{root}/silver").select(*SILVER_COLUMNS)
+
+
+def stream_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics kept by a streaming aggregation over arriving silver files."""
+    root = _stream_silver(spark, folder)
+    ST.stream_daily_metrics(spark, f"{root}/silver", f"{root}/daily",
+                            f"{root}/_checkpoints/daily")
+    return ST.latest_snapshot(spark, f"{root}/daily")
+
+
+def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-period quality counts kept by a streaming aggregation over silver files."""
+    root = _stream_silver(spark, folder)
+    ST.stream_quality_counts(spark, f"{root}/silver", f"{root}/quality",
+                             f"{root}/_checkpoints/quality")
+    return ST.latest_snapshot(spark, f"{root}/quality")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "in_range")]
