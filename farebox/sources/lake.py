@@ -59,7 +59,20 @@ def scratch_root(spark: SparkSession, name: str = "farebox") -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _exists_read(reader, path: str):
+def _path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether a Hadoop path exists; ``None`` when the session has no JVM gateway."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _exists_read(reader, path: str, spark: SparkSession):
+    """Read a Parquet folder, or ``None`` when it does not exist yet."""
+    exists = _path_exists(spark, path)
+    if exists is False:
+        return None
     try:
         return reader.parquet(path)
     except AnalysisException as exc:
@@ -85,7 +98,7 @@ class Lake:
 
     # -- markers ---------------------------------------------------------------
     def markers(self) -> DataFrame:
-        df = _exists_read(self.spark.read.schema(MARKER_SCHEMA), self.markers_path)
+        df = _exists_read(self.spark.read.schema(MARKER_SCHEMA), self.markers_path, self.spark)
         return df if df is not None else self.spark.createDataFrame([], MARKER_SCHEMA)
 
     def seed_markers(self, markers: DataFrame) -> None:
@@ -181,7 +194,7 @@ class Lake:
         reader = self.spark.read.option("basePath", self.path(layer, version))
         if schema is not None:
             reader = reader.schema(schema)
-        df = _exists_read(reader, self.path(layer, version))
+        df = _exists_read(reader, self.path(layer, version), self.spark)
         if df is None:
             return None
         df = df.where(in_range(start, end))

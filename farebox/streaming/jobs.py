@@ -31,6 +31,9 @@ from farebox.trips import DEFAULT_AS_OF, SILVER_COLUMNS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Files read per micro-batch: bounds the work of one batch while keeping batches few.
+FILES_PER_BATCH = 1000
+
 
 def _use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -69,7 +72,7 @@ def stream_bronze(
     bronze_root: str,
     checkpoint_root: str,
     load_time,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> None:
     """Append every arriving raw file to bronze, one stream per schema version.
 
@@ -94,7 +97,7 @@ def stream_silver(
     silver_path: str,
     checkpoint: str,
     load_time=None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> None:
     """Build silver continuously from bronze streams: conform, drop exact repeats, enrich."""
     _use_rocksdb(spark)
@@ -134,7 +137,7 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_daily_metrics(
     spark: SparkSession, silver_path: str, out_path: str, checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> None:
     """Keep the per-period daily metrics up to date as silver files arrive."""
     silver = _file_stream(spark, silver_path, files_per_batch)
@@ -143,7 +146,7 @@ def stream_daily_metrics(
 
 def stream_quality_counts(
     spark: SparkSession, silver_path: str, out_path: str, checkpoint: str,
-    as_of: str = DEFAULT_AS_OF, files_per_batch: int | None = 1,
+    as_of: str = DEFAULT_AS_OF, files_per_batch: int | None = FILES_PER_BATCH,
 ) -> None:
     """Keep per-period row and fault counts up to date as silver files arrive."""
     silver = _file_stream(spark, silver_path, files_per_batch)
