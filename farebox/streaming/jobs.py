@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.operators.conform import conform_lookup, conform_schema
 from farebox.operators.enrich import enrich_zones
 from farebox.operators.lineage import stamp_lineage
 from farebox.operators.metrics import daily_metrics
 from farebox.operators.quality import quality_counts
-from farebox.trips import DEFAULT_AS_OF, SILVER_COLUMNS
+from farebox.trips import DEFAULT_AS_OF, PERIOD_COLUMNS, SILVER_COLUMNS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -42,17 +43,33 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def bronze_schema(raw_schema: T.StructType) -> T.StructType:
+    """The schema a bronze sink folder reads back with: raw columns, lineage, then the period.
+
+    Declaring it lets a silver stream start before any file of a version has landed.
+    """
+    content = [f for f in raw_schema.fields if f.name not in PERIOD_COLUMNS]
+    lineage = [T.StructField("ingestion_timestamp", T.TimestampType()),
+               T.StructField("source_file", T.StringType())]
+    period = [T.StructField(c, T.IntegerType()) for c in PERIOD_COLUMNS]
+    return T.StructType(content + lineage + period)
+
+
 def _file_stream(
-    spark: SparkSession, path: str, files_per_batch: int | None, pattern: str | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None, pattern: str | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """A file stream over a directory, optionally only over file names matching ``pattern``."""
+    """A file stream over a directory, optionally only over file names matching ``pattern``.
+
+    Without a declared ``schema`` it comes from the stored files' footers, read once when
+    the query starts.
+    """
     batch = spark.read
     stream = spark.readStream
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
         stream = stream.option("pathGlobFilter", pattern)
-    # The schema comes from the stored files' footers, read once when the query starts.
-    stream = stream.schema(batch.parquet(path).schema)
+    stream = stream.schema(schema if schema is not None else batch.parquet(path).schema)
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
     return stream.parquet(path)
@@ -98,11 +115,18 @@ def stream_silver(
     checkpoint: str,
     load_time=None,
     files_per_batch: int | None = FILES_PER_BATCH,
+    schemas: dict[str, T.StructType] | None = None,
 ) -> None:
-    """Build silver continuously from bronze streams: conform, drop exact repeats, enrich."""
+    """Build silver continuously from bronze streams: conform, drop exact repeats, enrich.
+
+    ``schemas`` maps a version to its bronze schema (see ``bronze_schema``); a version
+    without one takes it from the files already in its folder.
+    """
     _use_rocksdb(spark)
-    frames = [conform_schema(_file_stream(spark, p, files_per_batch), load_time)
-              for p in bronze_paths.values()]
+    schemas = schemas or {}
+    frames = [conform_schema(_file_stream(spark, p, files_per_batch, schema=schemas.get(v)),
+                             load_time)
+              for v, p in bronze_paths.items()]
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
