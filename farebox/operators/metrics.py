@@ -72,6 +72,22 @@ def sort_by_date(df: DataFrame) -> DataFrame:
     return df.orderBy(*DAILY_KEY)
 
 
+def hourly_demand_by_zone(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """Per period, pickup zone and hour of day: trips and revenue of in-period silver rows.
+
+    Sizes fleet needs by place and time.  A two-phase hash aggregate: the busiest
+    pickup zone collapses to one partial row per task and hour before the shuffle,
+    and the result holds at most 24 rows per zone and period.  A trip whose zone
+    is unknown keeps its id with NULL names.
+    """
+    return (
+        filter_own_period(silver, ts)
+        .groupBy(*PERIOD_COLUMNS, "pu_location_id", "pu_borough", "pu_zone",
+                 F.hour(ts).alias("pickup_hour"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"))
+    )
+
+
 def gold(silver: DataFrame) -> DataFrame:
     """The daily gold table: metrics plus rolling average, sorted by period and date."""
     return sort_by_date(rolling_avg_trips(daily_metrics(silver)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.metrics import own_period
-from farebox.trips import PERIOD_COLUMNS
+from farebox.trips import PERIOD_COLUMNS, PICKUP
 
 PERIOD = PERIOD_COLUMNS
 
@@ -114,3 +114,24 @@ def layer_row_reconciliation(
         F.coalesce("out_of_period_rows", zero).alias("out_of_period_rows"),
         F.coalesce("gold_trips", zero).cast("long").alias("gold_trips"),
     )
+
+
+def late_row_lag(df: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """Per period: rows whose pickup date precedes the period's first day, and how late they came.
+
+    The lag counts days from the pickup date to the first day of the delivering
+    month, the earliest the row could have arrived, so it is a lower bound.  Every
+    period appears; one without late rows has zero counts and NULL lags.  A single
+    conditional aggregate, two-phase, so the work is one scan however rows skew.
+    """
+    start = F.make_date("year", "month", F.lit(1))
+    lag = F.when(F.to_date(ts) < start, F.datediff(start, F.to_date(ts)))
+    return df.groupBy(*PERIOD).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count(lag).alias("late_rows"),
+        F.min(lag).alias("min_lag_days"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag <= 7).alias("late_within_7_days"),
+        F.count_if(lag > 31).alias("late_over_31_days"),
+    )

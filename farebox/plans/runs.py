@@ -16,6 +16,7 @@ from farebox.functions.periods import in_range
 from farebox.operators import conform as C
 from farebox.operators import duplicates as D
 from farebox.operators import enrich as E
+from farebox.operators import fares as FA
 from farebox.operators import forecast as FC
 from farebox.operators import lineage as L
 from farebox.operators import metrics as M
@@ -243,6 +244,10 @@ def rolling_avg_trips(spark: SparkSession, folder: str) -> DataFrame:
     return M.rolling_avg_trips(daily)
 
 
+def hourly_demand_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return M.hourly_demand_by_zone(silver(spark, folder))
+
+
 def gold(spark: SparkSession, folder: str) -> DataFrame:
     """Daily gold computed in one plan from the raw tables, without storing layers."""
     return M.gold(silver(spark, folder)).select(*layers.GOLD_COLUMNS)
@@ -309,6 +314,14 @@ def lookup_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return P.lookup_duplicate_keys(load_zone_lookup(spark, folder))
 
 
+def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return FA.fare_outliers(deduplicated(spark, folder))
+
+
+def late_row_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return P.late_row_lag(deduplicated(spark, folder))
+
+
 def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     conf = conformed(spark, folder)
     dedup = D.dedup_exact(conf)

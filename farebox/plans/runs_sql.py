@@ -421,3 +421,47 @@ FROM trips_2025 GROUP BY year, month"""
 
 SILVER_ROWS_WRITTEN = f"""{SILVER_WITH}
 SELECT year, month, count(*) AS rows_written FROM silver GROUP BY year, month"""
+
+# -- demand, fares and late rows ----------------------------------------------
+
+HOURLY_DEMAND_BY_ZONE = f"""{SILVER_WITH}
+SELECT year, month, pu_location_id, pu_borough, pu_zone,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+       count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
+FROM silver
+WHERE year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month
+GROUP BY ALL"""
+
+FARE_OUTLIERS = f"""{DEDUP_WITH},
+scored AS (
+  SELECT *, CASE WHEN fare_amount > 0 AND trip_distance > 0
+                 THEN ln(CAST(fare_amount AS DOUBLE) / trip_distance) END AS lfpm
+  FROM dedup),
+stats AS (
+  SELECT year, month, rate_code_id, avg(lfpm) AS mu, stddev_samp(lfpm) AS sd
+  FROM scored GROUP BY ALL),
+z AS (
+  SELECT s.year, s.month, vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime,
+         pu_location_id, do_location_id, s.rate_code_id, trip_distance, fare_amount,
+         CASE WHEN trip_distance > 0 THEN CAST(fare_amount AS DOUBLE) / trip_distance END
+           AS fare_per_mile,
+         CASE WHEN t.sd > 0 THEN (lfpm - t.mu) / t.sd END AS z_score
+  FROM scored s JOIN stats t
+    ON s.year = t.year AND s.month = t.month AND s.rate_code_id IS NOT DISTINCT FROM t.rate_code_id)
+SELECT * FROM (
+  SELECT *, CASE WHEN fare_amount > 0 AND trip_distance = 0 THEN 'zero_distance'
+                 WHEN z_score > 4 THEN 'high' WHEN z_score < -4 THEN 'low' END AS reason
+  FROM z)
+WHERE reason IS NOT NULL"""
+
+LATE_ROW_LAG = f"""{DEDUP_WITH},
+lagged AS (
+  SELECT year, month,
+         CASE WHEN CAST(tpep_pickup_datetime AS DATE) < make_date(year, month, 1)
+              THEN CAST(date_diff('day', CAST(tpep_pickup_datetime AS DATE),
+                                  make_date(year, month, 1)) AS INTEGER) END AS lag
+  FROM dedup)
+SELECT year, month, count(*) AS total_rows, count(lag) AS late_rows,
+       min(lag) AS min_lag_days, avg(lag) AS avg_lag_days, max(lag) AS max_lag_days,
+       count_if(lag <= 7) AS late_within_7_days, count_if(lag > 31) AS late_over_31_days
+FROM lagged GROUP BY ALL"""

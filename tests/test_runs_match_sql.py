@@ -49,6 +49,9 @@ CASES = [
     (runs.unmatched_zone_ids, S.UNMATCHED_ZONE_IDS, False),
     (runs.lookup_duplicate_keys, S.LOOKUP_DUPLICATE_KEYS, False),
     (runs.layer_row_reconciliation, S.LAYER_ROW_RECONCILIATION, False),
+    (runs.hourly_demand_by_zone, S.HOURLY_DEMAND_BY_ZONE, False),
+    (runs.fare_outliers, S.FARE_OUTLIERS, False),
+    (runs.late_row_lag, S.LATE_ROW_LAG, False),
 ]
 
 
