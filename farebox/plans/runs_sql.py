@@ -212,11 +212,18 @@ DUPLICATE_KEY_TRIPS = f"""{DEDUP_WITH},
 repeated AS (SELECT year, month, {BUSINESS_KEY} FROM dedup GROUP BY ALL HAVING count(*) >= 2)
 SELECT d.* FROM dedup d SEMI JOIN repeated r USING (year, month, {BUSINESS_KEY})"""
 
+# Period, business key, total, then the other canonical columns; NULLs first in each.
+_FIRST_N_ORDER = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ["year", "month", *BUSINESS_KEY.split(", "), "total_amount", "passenger_count",
+              "trip_distance", "rate_code_id", "store_and_fwd_flag", "payment_type", "extra",
+              "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+              "congestion_surcharge", "airport_fee", "cbd_congestion_fee",
+              "ingestion_timestamp", "source_file"]
+)
+
 FIRST_DUPLICATE_KEY_TRIPS = DUPLICATE_KEY_TRIPS + f"""
-ORDER BY year, month, {BUSINESS_KEY}, total_amount, passenger_count, trip_distance,
-         rate_code_id, store_and_fwd_flag, payment_type, extra, mta_tax, tip_amount,
-         tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee,
-         cbd_congestion_fee, ingestion_timestamp, source_file NULLS FIRST
+ORDER BY {_FIRST_N_ORDER}
 LIMIT 10"""
 
 REVERSAL_PAIRS = f"""{DEDUP_WITH}

@@ -33,6 +33,12 @@ def sf_mid(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_rows(data_root) -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -60,6 +60,11 @@ def test_run_matches_sql(spark, sf_mid, run, sql, ordered):
     assert_matches(run(spark, sf_mid), sf_mid, sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("run,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_run_matches_sql_on_odd_rows(spark, odd_rows, run, sql, ordered):
+    assert_matches(run(spark, odd_rows), odd_rows, sql, ordered=ordered)
+
+
 LAYER_CASES = [
     (runs.bronze_job, S.BRONZE_REPORT, False),
     (runs.silver_job, S.SILVER_TRIPS, False),
