@@ -150,7 +150,8 @@ def silver_job(
         bronze = lake.read_versions("bronze", settings.start, settings.end, settings.versions)
         bronze = {v: df.where(in_periods(build)) for v, df in bronze.items()}
         if bronze:
-            written = lake.write_periods(silver_frame(bronze, lookup, settings), "silver", build)
+            written = lake.write_periods(silver_frame(bronze, lookup, settings), "silver", build,
+                                         rebalance=True)
     return LayerRun("silver", status, written)
 
 

@@ -142,6 +142,7 @@ class Lake:
         version: str | None = None,
         sort_within: list[str] | None = None,
         mark: bool = True,
+        rebalance: bool = False,
     ) -> dict[Period, int]:
         """Write the given periods of ``df`` to a layer, replacing exactly those periods.
 
@@ -149,6 +150,13 @@ class Lake:
         second pass over the input runs.  Returns ``{period: rows_written}`` for
         every requested period (0 when it had no rows) and, with ``mark``, appends
         their markers after the commit.
+
+        With ``rebalance`` the rows are first shuffled by period with adaptive
+        rebalancing: each write task then holds one period, a large period is split
+        into tasks of ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and small
+        ones are merged.  Without it, input that mixes periods in every partition
+        (the output of a shuffle on other keys) writes one small file per task and
+        period.
         """
         periods = sorted({parse_period(p) for p in periods})
         if not periods:
@@ -162,6 +170,8 @@ class Lake:
             for p in periods
         ]
         out = df.observe(observation, *metrics)
+        if rebalance:
+            out = out.hint("rebalance", "year", "month")
         if sort_within:
             out = out.sortWithinPartitions("year", "month", *sort_within)
         (

@@ -242,3 +242,27 @@ def test_load_time_literal_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == 1767225600 * 1_000_000
+
+
+def test_rebalanced_write_gives_each_period_its_own_files(spark):
+    import glob
+
+    from farebox.sources.lake import Lake, scratch_root
+
+    # Every one of 8 partitions holds rows of all three periods, as after a shuffle on other keys.
+    rows = spark.range(0, 3000, numPartitions=8).select(
+        F.lit(2024).cast("int").alias("year"),
+        (F.col("id") % 3 + 1).cast("int").alias("month"),
+        F.col("id").alias("value"),
+    )
+    lake = Lake(spark, scratch_root(spark, "rebalance"))
+    written = lake.write_periods(rows, "silver", [(2024, 1), (2024, 2), (2024, 3)],
+                                 mark=False, rebalance=True)
+    assert {(p.year, p.month): n for p, n in written.items()} == {
+        (2024, 1): 1000, (2024, 2): 1000, (2024, 3): 1000}
+    root = lake.path("silver").removeprefix("file:")
+    for month in (1, 2, 3):
+        assert len(glob.glob(f"{root}/year=2024/month={month}/*.parquet")) == 1
+    stored = spark.read.parquet(lake.path("silver"))
+    assert stored.count() == 3000
+    assert stored.select("value").distinct().count() == 3000
