@@ -88,6 +88,54 @@ def hourly_demand_by_zone(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
     )
 
 
+def borough_flows(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """Per period, pickup borough and dropoff borough: trips, revenue and mean distance.
+
+    An origin-destination table over in-period silver rows, at borough level so it
+    stays a few hundred rows per period.  A trip whose zone is unknown falls in the
+    NULL borough of its role.  Two-phase, so a hot borough pair costs one partial
+    row per task.
+    """
+    return (
+        filter_own_period(silver, ts)
+        .groupBy(*PERIOD_COLUMNS, "pu_borough", "do_borough")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.avg("trip_distance").alias("avg_trip_distance"),
+        )
+    )
+
+
+def payment_mix(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """Per period and payment type: trips, their share of the period, revenue and tips.
+
+    ``avg_tip_share`` is the mean of tip over fare across trips with a positive
+    fare.  The share of trips is a window over the per-type aggregate, a handful
+    of rows per period, so it moves no trip rows.
+    """
+    tip_share = F.when(
+        F.col("fare_amount") > 0,
+        F.col("tip_amount").cast("double") / F.col("fare_amount").cast("double"),
+    )
+    per_type = (
+        filter_own_period(silver, ts)
+        .groupBy(*PERIOD_COLUMNS, "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.sum("tip_amount").alias("total_tips"),
+            F.avg(tip_share).alias("avg_tip_share"),
+        )
+    )
+    period = Window.partitionBy(*PERIOD_COLUMNS)
+    return per_type.select(
+        *PERIOD_COLUMNS, "payment_type", "trips",
+        (F.col("trips") / F.sum("trips").over(period)).alias("trip_share"),
+        "total_revenue", "total_tips", "avg_tip_share",
+    )
+
+
 def gold(silver: DataFrame) -> DataFrame:
     """The daily gold table: metrics plus rolling average, sorted by period and date."""
     return sort_by_date(rolling_avg_trips(daily_metrics(silver)))

@@ -248,6 +248,14 @@ def hourly_demand_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return M.hourly_demand_by_zone(silver(spark, folder))
 
 
+def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return M.borough_flows(silver(spark, folder))
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return M.payment_mix(silver(spark, folder))
+
+
 def gold(spark: SparkSession, folder: str) -> DataFrame:
     """Daily gold computed in one plan from the raw tables, without storing layers."""
     return M.gold(silver(spark, folder)).select(*layers.GOLD_COLUMNS)

@@ -472,3 +472,26 @@ SELECT year, month, count(*) AS total_rows, count(lag) AS late_rows,
        min(lag) AS min_lag_days, avg(lag) AS avg_lag_days, max(lag) AS max_lag_days,
        count_if(lag <= 7) AS late_within_7_days, count_if(lag > 31) AS late_over_31_days
 FROM lagged GROUP BY ALL"""
+
+BOROUGH_FLOWS = f"""{SILVER_WITH}
+SELECT year, month, pu_borough, do_borough, count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       avg(trip_distance) AS avg_trip_distance
+FROM silver
+WHERE year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month
+GROUP BY ALL"""
+
+PAYMENT_MIX = f"""{SILVER_WITH},
+per_type AS (
+  SELECT year, month, payment_type, count(*) AS trips,
+         CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+         CAST(sum(tip_amount) AS DECIMAL(20,2)) AS total_tips,
+         avg(CASE WHEN fare_amount > 0
+                  THEN CAST(tip_amount AS DOUBLE) / CAST(fare_amount AS DOUBLE) END) AS avg_tip_share
+  FROM silver
+  WHERE year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month
+  GROUP BY year, month, payment_type)
+SELECT year, month, payment_type, trips,
+       CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY year, month) AS trip_share,
+       total_revenue, total_tips, avg_tip_share
+FROM per_type"""

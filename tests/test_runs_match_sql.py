@@ -52,6 +52,8 @@ CASES = [
     (runs.hourly_demand_by_zone, S.HOURLY_DEMAND_BY_ZONE, False),
     (runs.fare_outliers, S.FARE_OUTLIERS, False),
     (runs.late_row_lag, S.LATE_ROW_LAG, False),
+    (runs.borough_flows, S.BOROUGH_FLOWS, False),
+    (runs.payment_mix, S.PAYMENT_MIX, False),
 ]
 
 
