@@ -231,6 +231,37 @@ def inversion_gap_by_vendor(silver: DataFrame) -> DataFrame:
     )
 
 
+# Quantiles of trip duration reported per period and vendor, and their column names.
+DURATION_QUANTILES = {"median_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
+
+
+def trip_duration_profile(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per period and vendor: trips with a dropoff at or after pickup, and their duration.
+
+    Durations are minutes with fractions.  The quantiles are approximate, with a rank
+    error of at most ``1 / accuracy`` of the group's trips; each task keeps a sketch
+    of bounded size per group and the sketches merge after the shuffle, so a vendor
+    holding most trips costs no more memory than a small one.  The maximum is exact.
+    Inverted trips are left to ``inversion_gap_by_vendor``.
+    """
+    minutes = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF)) / F.lit(60_000_000.0)
+    probs = list(DURATION_QUANTILES.values())
+    profile = (
+        silver.where(F.col(DROPOFF) >= F.col(PICKUP))
+        .groupBy(*PERIOD, "vendor_id")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.percentile_approx(minutes, probs, accuracy).alias("_q"),
+            F.max(minutes).alias("max_minutes"),
+        )
+    )
+    return profile.select(
+        *PERIOD, "vendor_id", "trips",
+        *[F.col("_q")[i].alias(name) for i, name in enumerate(DURATION_QUANTILES)],
+        "max_minutes",
+    )
+
+
 def lookup_coverage(enriched: DataFrame) -> DataFrame:
     """Per period: rows whose pickup or dropoff borough is NULL after enrichment."""
     return enriched.groupBy(*PERIOD).agg(

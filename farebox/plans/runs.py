@@ -292,6 +292,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.quality_report(silver(spark, folder), spark=spark)
 
 
+def trip_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.trip_duration_profile(silver(spark, folder))
+
+
 def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return Q.lookup_coverage(silver(spark, folder))
 

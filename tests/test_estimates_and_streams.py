@@ -42,6 +42,31 @@ def test_approx_distinct_keys_within_five_percent(spark, sf_mid):
         assert abs(e - exact[p]) <= 0.05 * exact[p], p
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trip_duration_quantiles_within_rank_error(spark, data_root, folder):
+    silver = runs.silver(spark, str(data_root / folder))
+    accuracy = 100
+    profile = Q.trip_duration_profile(silver, accuracy=accuracy).collect()
+    minutes = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"),
+                               F.col("tpep_dropoff_datetime")) / F.lit(60_000_000.0)
+    exact = {}
+    for r in (silver.where(F.col("tpep_dropoff_datetime") >= F.col("tpep_pickup_datetime"))
+              .select("year", "month", "vendor_id", minutes.alias("m")).collect()):
+        exact.setdefault((r.year, r.month, r.vendor_id), []).append(r.m)
+    assert {(r.year, r.month, r.vendor_id) for r in profile} == set(exact)
+    for r in profile:
+        values = sorted(exact[(r.year, r.month, r.vendor_id)])
+        n = len(values)
+        assert r.trips == n and r.max_minutes == values[-1]
+        tol = n / accuracy + 1
+        for name, q in Q.DURATION_QUANTILES.items():
+            v = r[name]
+            below = sum(1 for x in values if x < v)
+            at_most = sum(1 for x in values if x <= v)
+            assert v in values
+            assert below <= q * n + tol and at_most >= q * n - tol, (r, name)
+
+
 def _brute_force_drift(versions):
     """Period-by-period comparison of the schemas, in plain Python."""
     schema_of, periods = {}, []
