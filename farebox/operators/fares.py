@@ -4,10 +4,12 @@ The usual is the mean and standard deviation of the natural log of fare per mile
 (fare over distance, for trips with a positive fare and distance), one row per
 period and rate code.  Those statistics are a two-phase aggregate over four
 columns, so the rate code that carries most trips costs one partial row per task.
-They are brought to the trips with a broadcast join when their row count is
-within ``MAX_BROADCAST_GROUPS``, so the trips are read once more without any
-shuffle; above it, the join is shuffled and adaptive execution splits the hot
-rate code's partition.
+Statistics and trips are joined in the same plan, so the trips' upstream shuffle
+(the exact deduplication) runs once and feeds both sides.  Adaptive execution
+measures the statistics after their shuffle and broadcasts them when they are
+within ``spark.sql.adaptive.autoBroadcastJoinThreshold``, a few hundred rows
+in practice; above it, the join stays shuffled and the hot rate code's
+partition is split.
 """
 
 from __future__ import annotations
@@ -19,9 +21,6 @@ from farebox.trips import PERIOD_COLUMNS, PICKUP, DROPOFF
 
 PERIOD = PERIOD_COLUMNS
 
-# Largest number of (period, rate code) statistics rows sent to every task.
-MAX_BROADCAST_GROUPS = 100_000
-
 # A priced trip is an outlier when its log fare per mile lies more than this many
 # standard deviations from its group's mean.
 Z_LIMIT = 4.0
@@ -45,17 +44,7 @@ def fare_per_mile_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def _bounded(stats: DataFrame, max_groups: int) -> DataFrame:
-    """The statistics as a broadcast local table when within ``max_groups`` rows, else as is."""
-    rows = stats.limit(max_groups + 1).collect()
-    if len(rows) > max_groups:
-        return stats
-    return F.broadcast(stats.sparkSession.createDataFrame(rows, stats.schema))
-
-
-def fare_outliers(
-    df: DataFrame, z_limit: float = Z_LIMIT, max_groups: int = MAX_BROADCAST_GROUPS
-) -> DataFrame:
+def fare_outliers(df: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     """Trips with a positive fare over zero distance, and priced trips whose log fare per
     mile lies more than ``z_limit`` standard deviations from their period and rate code.
 
@@ -63,12 +52,18 @@ def fare_outliers(
     ``z_score`` are NULL for zero-distance trips.  Groups with fewer than two priced
     trips, or no spread, flag no priced trip.
     """
-    stats = _bounded(fare_per_mile_stats(df), max_groups)
-    cond = [df[c] == stats[c] for c in PERIOD] + [df["rate_code_id"].eqNullSafe(stats["rate_code_id"])]
+    # The statistics derive from ``df`` itself, so their keys are renamed for the join.
+    stats = fare_per_mile_stats(df).select(
+        *[F.col(c).alias(f"_stats_{c}") for c in GROUP],
+        "mean_log_fare_per_mile", "sd_log_fare_per_mile",
+    )
+    cond = [F.col(c) == F.col(f"_stats_{c}") for c in PERIOD] + [
+        F.col("rate_code_id").eqNullSafe(F.col("_stats_rate_code_id"))
+    ]
     z = (_log_fare_per_mile() - F.col("mean_log_fare_per_mile")) / F.col("sd_log_fare_per_mile")
     scored = df.join(stats, cond, "inner").select(
-        *[df[c] for c in PERIOD], "vendor_id", PICKUP, DROPOFF, "pu_location_id",
-        "do_location_id", df["rate_code_id"], "trip_distance", "fare_amount",
+        *PERIOD, "vendor_id", PICKUP, DROPOFF, "pu_location_id",
+        "do_location_id", "rate_code_id", "trip_distance", "fare_amount",
         F.when(F.col("trip_distance") > 0,
                F.col("fare_amount").cast("double") / F.col("trip_distance")).alias("fare_per_mile"),
         F.when(F.col("sd_log_fare_per_mile") > 0, z).alias("z_score"),
