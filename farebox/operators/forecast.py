@@ -3,7 +3,9 @@
 Trips follow a weekly rhythm, so the forecast for a coming day is the mean of
 the same weekday over the last few weeks of history (a seasonal average); a
 weekday with no recent history falls back to the mean of all recent days.  The
-work is two small aggregates over the gold table, which holds one row per day.
+trips per day, one row per day, are checkpointed once to the session's shared
+checkpoint folder.  The last date, the overall mean and the forecast then read
+that small table, and the plan that built gold runs only once.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.sources.lake import checkpoint_dir
+
 FORECAST_SCHEMA = "forecast_date date, horizon_days int, forecast_trips double, history_days bigint"
 
 
@@ -23,7 +27,8 @@ def daily_trip_forecast(gold: DataFrame, horizon: int = 7, weeks: int = 4) -> Da
     ``history_days`` is the number of past days averaged for that forecast.
     """
     spark = gold.sparkSession
-    daily = gold.groupBy("trip_date").agg(F.sum("total_trips").alias("trips"))
+    checkpoint_dir(spark)
+    daily = gold.groupBy("trip_date").agg(F.sum("total_trips").alias("trips")).checkpoint()
     last = daily.agg(F.max("trip_date").alias("last")).first()["last"]
     if last is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)

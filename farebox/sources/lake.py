@@ -42,12 +42,11 @@ MARKER_SCHEMA = T.StructType(
 )
 
 
-def scratch_root(spark: SparkSession, name: str = "farebox") -> str:
-    """A new, unique folder below the session's shared checkpoint directory.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint directory, which ``DataFrame.checkpoint`` writes to.
 
-    On a cluster the checkpoint directory must name shared storage; it is read
-    from the session.  Only a local-mode session without one gets a fresh local
-    folder, as in tests.
+    On a cluster it must name shared storage and is read from the session.  Only a
+    local-mode session without one gets a fresh local folder, as in tests.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -56,7 +55,14 @@ def scratch_root(spark: SparkSession, name: str = "farebox") -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-ckpt-"))
         base = sc.getCheckpointDir()
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def scratch_root(spark: SparkSession, name: str = "farebox") -> str:
+    """A new, unique folder below the session's shared checkpoint directory."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool | None:
