@@ -266,3 +266,21 @@ def test_rebalanced_write_gives_each_period_its_own_files(spark):
     stored = spark.read.parquet(lake.path("silver"))
     assert stored.count() == 3000
     assert stored.select("value").distinct().count() == 3000
+
+
+def test_fare_outliers_flag_zero_distance_and_far_fares_within_their_group(spark):
+    from farebox.operators import fares as FA
+
+    def trip(code, fare, miles, minute):
+        return {"year": 2024, "month": 1, "vendor_id": 1, "rate_code_id": code,
+                "tpep_pickup_datetime": ts(f"2024-01-05T10:{minute:02d}:00"),
+                "fare_amount": None if fare is None else Decimal(fare), "trip_distance": miles}
+
+    # Rate code 1: twenty trips near 3.00 per mile and one at 300.00 per mile.
+    rows = [trip(1, f"{3 + (i % 5) * 0.1:.2f}", 1.0, i) for i in range(20)]
+    rows.append(trip(1, "300.00", 1.0, 20))
+    # A positive fare over zero miles, an unpriced trip and a lone trip under a NULL code.
+    rows += [trip(1, "12.00", 0.0, 21), trip(1, None, 2.0, 22), trip(None, "900.00", 1.0, 23)]
+    out = FA.fare_outliers(silver_rows(spark, rows), z_limit=3.0)
+    got = sorted((r.rate_code_id, float(r.fare_amount), r.reason) for r in out.collect())
+    assert got == [(1, 12.0, "zero_distance"), (1, 300.0, "high")]
