@@ -284,3 +284,22 @@ def test_fare_outliers_flag_zero_distance_and_far_fares_within_their_group(spark
     out = FA.fare_outliers(silver_rows(spark, rows), z_limit=3.0)
     got = sorted((r.rate_code_id, float(r.fare_amount), r.reason) for r in out.collect())
     assert got == [(1, 12.0, "zero_distance"), (1, 300.0, "high")]
+
+
+def test_late_row_lag_counts_days_before_the_file_month(spark):
+    from farebox.operators import profiling as P
+
+    rows = silver_rows(spark, [
+        {"year": 2024, "month": 3, "tpep_pickup_datetime": ts("2024-03-02T08:00:00")},
+        {"year": 2024, "month": 3, "tpep_pickup_datetime": ts("2024-02-29T23:59:59")},
+        {"year": 2024, "month": 3, "tpep_pickup_datetime": ts("2023-03-01T00:00:00")},
+        {"year": 2024, "month": 3, "tpep_pickup_datetime": None},
+        {"year": 2024, "month": 4, "tpep_pickup_datetime": ts("2024-04-30T12:00:00")},
+    ])
+    got = {(r.year, r.month): r for r in P.late_row_lag(rows).collect()}
+    march, april = got[(2024, 3)], got[(2024, 4)]
+    assert (march.total_rows, march.late_rows) == (4, 2)
+    assert (march.min_lag_days, march.max_lag_days) == (1, 366)
+    assert march.avg_lag_days == 183.5
+    assert (march.late_within_7_days, march.late_over_31_days) == (1, 1)
+    assert (april.total_rows, april.late_rows, april.min_lag_days) == (1, 0, None)
