@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import secret_scan, simhash, toxicity
+from farebox.llm import chat, licenses, quality_rules, secret_scan, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,35 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, table(spark, folder, "labels"), where=~held_out)
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score",
                                     (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and whether the learned quality rules keep it."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    judged = quality_rules.judge(docs, quality_rules.fit(docs, table(spark, folder, "labels")))
+    return judged.select("doc_id", *[F.col("text_stats")[c].alias(c) for c in quality_rules.COUNTS],
+                         "base_failed", "kept", "rejected_by")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document, with a score: 1 for a notice, a half for a phrase alone."""
+    found = licenses.scan(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+    starts, phrases, notices = F.col("places.word"), F.col("places.label"), F.col("matches.label")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(phrases).alias("base_labels"), joined(F.concat(phrases, notices)).alias("labels"),
+        F.when(F.size("matches") > 0, 1.0).when(F.size("places") > 0, 0.5).otherwise(0.0).alias("score"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format plain conversations (``conv_id``, ``turn``, ``role``, ``text``) and digest what is read back."""
+    formatted = chat.format_trees(chat.as_tree(turns))
+    text = F.col("conversation")
+    back = formatted.select("tree_id", text, chat.read_turns(text).alias("turns"), chat.learned_text(text, F.col("loss_spans")).alias("learned"))
+    all_turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"), F.sha2(all_turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length(text).cast("bigint").alias("formatted_chars"))
