@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.words import split_words
+
 #: Phrases whose words must stand next to each other, and their labels.
 PHRASES = {
     "cc by": "cc-by",
@@ -71,17 +73,11 @@ TEMPLATES = {
 
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var)>>")
 MAX_VARIABLE_WORDS = 12
-# A-Z become a-z; every other ASCII character that is no letter or digit ends a word.
-WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
 RESULT = ("struct<n_words:bigint,places:array<struct<label:string,word:bigint>>,"
           "matches:array<struct<label:string,start:bigint,end:bigint>>>")
 
 
-def split_words(text: bytes) -> list[bytes]:
-    return text.translate(WORD_BYTES).split()
-
-
 @dataclass
 class Automaton:
     """States with moves by a word, by any word, and without one; state ``end`` accepts."""

@@ -5,10 +5,14 @@ Each function takes a SparkSession and the folder and returns the operation's wh
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import chat, licenses, quality_rules, secret_scan, simhash, toxicity
+from farebox.llm import (
+    chat, decontaminate, licenses, pieces, quality_rules, secret_scan, sharding, simhash, token_counts, toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +74,34 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.col("tree_id").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"), F.sha2(all_turns, 256).alias("turns_sha256"),
         F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length(text).cast("bigint").alias("formatted_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage and where it stands."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tokenizer_model(spark: SparkSession, path: str | None = None) -> pieces.PieceModel:
+    """The SentencePiece model at ``path``, or the one in the folder that ``TOKENIZER_DIR`` names."""
+    return pieces.read_model(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, checked by decoding them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = pieces.encode_documents(docs, tokenizer_model(spark))
+    return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip", "verified")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", token_counts.count_tokens("text", tokenizer_model(spark)).alias("n_tokens"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes."""
+    docs = table(spark, folder, "documents")
+    placed = sharding.assign_shards(docs, ["source", "lang", "n_chars"], shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
