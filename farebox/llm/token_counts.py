@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.pieces import NORMAL, PieceModel, blocks, word_splitter
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 # What SentencePiece takes off the lowest score for a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
 
@@ -35,59 +35,67 @@ class TokenCounter:
         self.longest = max(map(len, self.scores))
         self.unigram, self.byte_fallback = model.unigram, model.byte_fallback
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # For each piece, whether it stays apart from the pieces met before it; None for mere ends of pieces.
+        self.after: dict[str, dict[str | None, bool] | None] = {p[i:]: None for p in self.scores for i in range(len(p))}
+        self.after.update((piece, {}) for piece in self.scores)
         self.counts: dict[str, int] = {}
 
     def learn(self, words: set[str]) -> None:
         """Store the counts of all ``words``."""
         if len(self.counts) + len(words) > CACHED_WORDS:
             self.counts.clear()
-            self.pairs.clear()
-        step = self._best if self.unigram else self._merged
-        nodes, last = [(0.0, "", 0)], ""
+        forward = self._best if self.unigram else self._merged
+        states: list = [0.0 if self.unigram else ""]  # at 0 and after each character
+        tokens, last = [0], ""
         for word in sorted(w for w in words if w not in self.counts):
             shared = 0
             for a, b in zip(last, word):
                 if a != b:
                     break
                 shared += 1
-            del nodes[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                nodes.append(step(word, end, nodes))
-            self.counts[word], last = nodes[-1][2], word
+            del states[shared + 1 :], tokens[shared + 1 :]
+            forward(word, states, tokens)
+            self.counts[word], last = tokens[-1], word
 
-    def _uncovered(self, char: str, before: tuple) -> int:
+    def _uncovered(self, char: str, joins: bool) -> int:
         """Tokens for a character without a piece: its bytes, or one for all such neighbours."""
-        return len(char.encode()) if self.byte_fallback else int(before[1] is not None)
-
-    def _best(self, word: str, end: int, nodes: list) -> tuple[float, str | None, int]:
-        """The highest-scored segmentation of ``word[:end]``: score, last piece, tokens."""
-        best = (-inf, None, 0)
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            score = self.scores.get(piece)
-            if score is not None and nodes[start][0] + score > best[0]:
-                best = (nodes[start][0] + score, piece, nodes[start][2] + 1)
-        if word[end - 1] not in self.scores and nodes[end - 1][0] + self.unknown_score > best[0]:
-            before = nodes[end - 1]
-            best = (before[0] + self.unknown_score, None, before[2] + self._uncovered(word[end - 1], before))
-        return best
-
-    def _merged(self, word: str, end: int, nodes: list) -> tuple[float, str | None, int]:
-        """The BPE segmentation of ``word[:end]``: its last piece is the one that stays apart
-        from the last piece before it."""
-        scores, pairs = self.scores, self.pairs
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            if piece in scores:
-                _, left, tokens = nodes[start]
-                apart = pairs.get((left, piece))
+        return len(char.encode()) if self.byte_fallback else int(not joins)
+
+    def _best(self, word: str, states: list[float], tokens: list[int]) -> None:
+        """Extend the path to the word's end by the highest score of any segmentation."""
+        for end in range(len(states), len(word) + 1):
+            score, count = -inf, 0
+            for start in range(max(0, end - self.longest), end):
+                found = self.scores.get(word[start:end])
+                if found is not None and states[start] + found > score:
+                    score, count = states[start] + found, tokens[start] + 1
+            if (char := word[end - 1]) not in self.scores and states[end - 1] + self.unknown_score > score:
+                joins = end > 1 and word[end - 2] not in self.scores
+                score, count = states[end - 1] + self.unknown_score, tokens[end - 1] + self._uncovered(char, joins)
+            states.append(score)
+            tokens.append(count)
+
+    def _merged(self, word: str, states: list[str | None], tokens: list[int]) -> None:
+        """Extend the path by the last piece of each prefix's BPE segmentation: the one that
+        stays apart from the last piece before it."""
+        find = self.after.get
+        for end in range(len(states), len(word) + 1):
+            last = None
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                known = find(piece, False)
+                if known is None:
+                    continue
+                if known is False:
+                    break
+                apart = known.get(left := states[start])
                 if apart is None:
-                    apart = pairs[left, piece] = self._stay_apart(left or "", piece)
+                    apart = known[left] = self._stay_apart(left or "", piece)
                 if apart:
-                    return 0.0, piece, tokens + 1
-        before = nodes[end - 1]
-        return 0.0, None, before[2] + self._uncovered(word[end - 1], before)
+                    last = piece
+                    break
+            tokens.append(tokens[-1] + self._uncovered(word[end - 1], states[-1] is None) if last is None else tokens[start] + 1)
+            states.append(last)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces ends with exactly these two."""
