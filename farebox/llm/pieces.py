@@ -9,6 +9,7 @@ SentencePiece library as well, and the result says whether both agree.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -19,6 +20,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -28,7 +30,8 @@ SPACE = "▁"  # the word-start marker
 NORMAL, USER, BYTE = 1, 4, 6  # kinds of pieces
 UNIGRAM = 1  # kind of model; 2 is BPE
 VERIFIED_SHARE = 64
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+WORDS_AT_ONCE = 10_000
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 ENCODED = "struct<ids:array<int>,round_trip:boolean,verified:boolean>"
@@ -119,7 +122,8 @@ class Codec:
 
     def __init__(self, model: PieceModel):
         self.tokenizer, self.by_word, self.split = model.tokenizer(), model.words_apart, word_splitter(model)
-        self.words = Tokenizer(self.tokenizer.model)  # for words that are normalised already
+        if self.by_word:
+            self.tokenizer = Tokenizer(self.tokenizer.model)  # the words that it gets are normalised already
         self.known: dict[str, bytes] = {}
         self.prefix = model.prefix
         self.bytes = [bytes([int(p[3:5], 16)]) if k == BYTE else p.replace(SPACE, " ").encode() if k in (NORMAL, USER) else b""
@@ -134,8 +138,10 @@ class Codec:
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known.clear()
         fresh = [w for w in words if w not in self.known]
-        for word, found in zip(fresh, self.words.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[word] = array("i", found.ids).tobytes()
+        for i in range(0, len(fresh), WORDS_AT_ONCE):
+            some = fresh[i : i + WORDS_AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("i", found.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, s)), "<i4") for s in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -165,18 +171,23 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     holds the word-start marker itself decodes to spaces there, as with SentencePiece.
     """
     codec, proto = Codec(model), model.proto
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_()), ("verified", pa.bool_())])
 
     @F.arrow_udf(ENCODED)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        os.environ["RAYON_NUM_THREADS"] = str(TaskContext.get().cpus())  # as many threads as the task has CPUs
         library = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            given, rows = batch.to_pylist(), []
-            for block in blocks(given):
+            found, same, agreed = [], [], []
+            for block in blocks(batch.to_pylist()):
                 for text, ids in zip(block, codec.encode(block)):
-                    agreed = library.encode(text) == ids.tolist() if crc32(text.encode()) % VERIFIED_SHARE == 0 else None
-                    rows.append({"ids": ids, "round_trip": codec.decode(ids) == text, "verified": agreed})
-            yield pa.array([None if t is None else r for t, r in zip(given, rows)], kind)
+                    found.append(ids)
+                    same.append(codec.decode(ids) == text)
+                    agreed.append(library.encode(text) == ids.tolist() if crc32(text.encode()) % VERIFIED_SHARE == 0 else None)
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *found])))
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
+                                             ["ids", "round_trip", "verified"], mask=batch.is_null())
 
     return run(text)
 
@@ -186,7 +197,6 @@ def encode_documents(docs: DataFrame, model: PieceModel, text_col: str = "text")
 
     Columns so named are replaced.  All three are null for a null text.
     """
-    found = docs.withColumn("_encoded", encode(text_col, model))
-    return found.withColumns({
-        "token_ids": F.col("_encoded.ids"), "round_trip": F.col("_encoded.round_trip"),
-        "verified": F.col("_encoded.verified")}).drop("_encoded")
+    kept = [F.col(c) for c in docs.columns if c not in ("token_ids", "round_trip", "verified")]
+    found = docs.select(F.struct(*kept).alias("row"), encode(text_col, model).alias("found"))
+    return found.select("row.*", F.col("found.ids").alias("token_ids"), "found.round_trip", "found.verified")

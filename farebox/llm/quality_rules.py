@@ -222,6 +222,6 @@ def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFra
 def keep_good(docs: DataFrame, labels: DataFrame, text_col: str = "text", **fitting) -> DataFrame:
     """The documents that pass the basic check and every learned rule, with their own columns."""
     rules = fit(docs, labels, text_col=text_col, **fitting)
-    stats = F.col("_stats")
-    judged = docs.withColumn("_stats", statistics(text_col))
-    return judged.where(~fails_basics(stats) & rejecting_rule(stats, rules).isNull()).select(*docs.columns)
+    stats = F.col("stats")
+    judged = docs.select(F.struct("*").alias("row"), statistics(text_col).alias("stats"))
+    return judged.where(~fails_basics(stats) & rejecting_rule(stats, rules).isNull()).select("row.*")

@@ -111,18 +111,17 @@ def scan(docs: DataFrame, text_col: str = "text", rules=RULES, ledger_path: str
     are sorted by start, then by the order of the rules.  Null texts count as empty.  A column
     ``secret_spans`` of the input is replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    versions = docs.drop("secret_spans").withColumn("_blob", F.sha2(text.cast("binary"), 256))
-    blobs = versions.select(F.col("_blob").alias("blob"), text.alias("text")).dropDuplicates(["blob"])
+    spark, text = docs.sparkSession, F.coalesce(F.col(text_col), F.lit(""))
+    kept = [F.col(c) for c in docs.columns if c != "secret_spans"]
+    versions = docs.select(F.struct(*kept).alias("row"), F.sha2(text.cast("binary"), 256).alias("blob"), text.alias("text"))
+    blobs = versions.select("blob", "text").dropDuplicates(["blob"])
     if ledger_path:
-        ledger = read_ledger(docs.sparkSession, ledger_path)
-        scan_unseen(blobs, ledger, rules).write.mode("append").parquet(ledger_path)
-        ledger = read_ledger(docs.sparkSession, ledger_path)
+        scan_unseen(blobs, read_ledger(spark, ledger_path), rules).write.mode("append").parquet(ledger_path)
+        ledger = read_ledger(spark, ledger_path)
     else:
-        ledger = stored(scan_unseen(blobs, docs.sparkSession.createDataFrame([], LEDGER), rules), "ledger")
-    return versions.join(_findings(ledger, rules), versions["_blob"] == F.col("_found"), "left").select(
-        *[versions[c] for c in versions.columns if c != "_blob"],
-        F.coalesce("_spans", F.array().cast(SPANS)).alias("secret_spans"))
+        ledger = stored(scan_unseen(blobs, spark.createDataFrame([], LEDGER), rules), "ledger")
+    return versions.select("row", "blob").join(_findings(ledger, rules), "blob", "left").select(
+        "row.*", F.coalesce("spans", F.array().cast(SPANS)).alias("secret_spans"))
 
 
 def _findings(ledger: DataFrame, rules) -> DataFrame:
@@ -132,8 +131,7 @@ def _findings(ledger: DataFrame, rules) -> DataFrame:
     old = F.transform(F.filter("rules", lambda r: ~r.isin([r.key for r in rules])), lambda r: F.split(r, "@")[0])
     spans = F.filter("spans", lambda s: s["kind"].isin(kinds) & ~F.array_contains(old, s["kind"]))
     return (ledger.where(current & (F.size("spans") > 0)).select("blob", spans.alias("spans"))
-            .groupBy(F.col("blob").alias("_found"))
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_spans")))
+            .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
 
 
 def redact(docs: DataFrame, text_col: str = "text", rules=RULES, mark: str = "[REDACTED]") -> DataFrame:
@@ -142,7 +140,7 @@ def redact(docs: DataFrame, text_col: str = "text", rules=RULES, mark: str = "[R
     Overlapping secrets are replaced as one.  Texts without secrets, nulls included, stay as
     they are.
     """
-    text, spans = F.col(text_col), F.col("secret_spans")
+    text, spans = F.col("text"), F.col("secret_spans")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -152,7 +150,9 @@ def redact(docs: DataFrame, text_col: str = "text", rules=RULES, mark: str = "[R
             F.when(span["start"] >= state["at"], F.concat(state["out"], kept, F.lit(mark))).otherwise(state["out"]).alias("out"))
 
     clean = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text).cast("bigint"))))
-    return scan(docs, text_col, rules).withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).select(*docs.columns)
+    packed = scan(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), rules=rules)
+    changed = F.when(F.size(spans) > 0, clean).otherwise(text)
+    return packed.select(*[changed.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def digest(spans: Column) -> Column:
