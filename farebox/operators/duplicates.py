@@ -67,16 +67,19 @@ def duplicate_keys(df: DataFrame, key=BUSINESS_KEY) -> DataFrame:
     return key_counts(df, key).where(F.col("rows") >= 2)
 
 
-def duplicate_key_rows(df: DataFrame, key=BUSINESS_KEY) -> DataFrame:
+def duplicate_key_rows(df: DataFrame, key=BUSINESS_KEY, salts: int = 16) -> DataFrame:
     """The full rows behind every repeated (period, key).
 
     Keys with a NULL never match in the semi join, so they are absent here even
-    though ``duplicate_keys`` lists them.  The repeated keys are an aggregate;
-    adaptive execution broadcasts them when small and otherwise splits a hot
-    key's partition of the semi join.
+    though ``duplicate_keys`` lists them.  The rows of a key are dealt over ``salts``
+    parts by a hash of the whole row, and the list of repeated keys is given to each
+    part, so a hot key is spread over several tasks.
     """
-    repeated = duplicate_keys(df, key).drop("rows")
-    cond = [df[c] == repeated[c] for c in PERIOD + list(key)]
+    part = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_part")
+    names = PERIOD + list(key)
+    repeated = duplicate_keys(df, key).select(*[F.col(c).alias(f"_key_{c}") for c in names], part)
+    cond = [F.col(c) == F.col(f"_key_{c}") for c in names]
+    cond.append(F.pmod(F.xxhash64(*df.columns), F.lit(salts)) == F.col("_part"))
     return df.join(repeated, cond, "left_semi")
 
 

@@ -23,6 +23,16 @@ def lookup_for_role(lookup: DataFrame, prefix: str = "pu") -> DataFrame:
     return lookup.select(*[F.col(c).alias(f"{prefix}_{c}") for c in LOOKUP_COLUMNS])
 
 
+def one_row_per_zone(lookup: DataFrame) -> DataFrame:
+    """The conformed lookup with each id once, for figures that count every trip once.
+
+    Of several listings the last in name order stays: a written name before an absent
+    one, and a name in lower case before its copy in capitals.
+    """
+    names = F.max(F.struct(*LOOKUP_COLUMNS[1:])).alias("_names")
+    return lookup.groupBy("location_id").agg(names).select("location_id", "_names.*")
+
+
 def _dimension(lookup: DataFrame, max_broadcast_rows: int | None) -> DataFrame:
     if max_broadcast_rows is None:
         return lookup

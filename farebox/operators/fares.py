@@ -5,11 +5,9 @@ The usual is the mean and standard deviation of the natural log of fare per mile
 period and rate code.  Those statistics are a two-phase aggregate over four
 columns, so the rate code that carries most trips costs one partial row per task.
 Statistics and trips are joined in the same plan, so the trips' upstream shuffle
-(the exact deduplication) runs once and feeds both sides.  Adaptive execution
-measures the statistics after their shuffle and broadcasts them when they are
-within ``spark.sql.adaptive.autoBroadcastJoinThreshold``, a few hundred rows
-in practice; above it, the join stays shuffled and the hot rate code's
-partition is split.
+(the exact deduplication) runs once and feeds both sides.  A caller that knows the
+number of groups to be small, a few hundred rows in practice, has the statistics
+broadcast, so that the trips aren't shuffled again for the join.
 """
 
 from __future__ import annotations
@@ -44,7 +42,15 @@ def fare_per_mile_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def fare_outliers(df: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
+def few_groups(df: DataFrame, most: int = 100_000) -> bool:
+    """Whether ``df`` has few enough periods and rate codes to broadcast a row for each.
+
+    Reads three columns, so raw conformed rows are as good as deduplicated ones.
+    """
+    return df.select(*GROUP).distinct().limit(most + 1).count() <= most
+
+
+def fare_outliers(df: DataFrame, z_limit: float = Z_LIMIT, broadcast_stats: bool = False) -> DataFrame:
     """Trips with a positive fare over zero distance, and priced trips whose log fare per
     mile lies more than ``z_limit`` standard deviations from their period and rate code.
 
@@ -57,6 +63,8 @@ def fare_outliers(df: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
         *[F.col(c).alias(f"_stats_{c}") for c in GROUP],
         "mean_log_fare_per_mile", "sd_log_fare_per_mile",
     )
+    if broadcast_stats:
+        stats = F.broadcast(stats)
     cond = [F.col(c) == F.col(f"_stats_{c}") for c in PERIOD] + [
         F.col("rate_code_id").eqNullSafe(F.col("_stats_rate_code_id"))
     ]

@@ -1,8 +1,9 @@
 """Short-term forecast of daily trips from the gold history.
 
-Trips follow a weekly rhythm, so the forecast for a coming day is the mean of
-the same weekday over the last few weeks of history (a seasonal average); a
-weekday with no recent history falls back to the mean of all recent days.  The
+Trips follow a weekly rhythm, so the forecast for a coming day is the weighted mean
+of the same weekday over the whole history.  A day counts half as much for every
+``half_life`` weeks that it lies back.  A weekday without history falls back to the
+weighted mean of all days.  The
 trips per day, one row per day, are checkpointed once to the session's shared
 checkpoint folder.  The last date, the overall mean and the forecast then read
 that small table, and the plan that built gold runs only once.
@@ -10,8 +11,6 @@ that small table, and the plan that built gold runs only once.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,8 @@ from farebox.sources.lake import checkpoint_dir
 FORECAST_SCHEMA = "forecast_date date, horizon_days int, forecast_trips double, history_days bigint"
 
 
-def daily_trip_forecast(gold: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Forecast ``horizon`` days after the last gold date from the last ``weeks`` weeks.
+def daily_trip_forecast(gold: DataFrame, horizon: int = 7, half_life: float = 2.0) -> DataFrame:
+    """Forecast ``horizon`` days after the last gold date from all days before.
 
     Days of all periods are pooled by date (each day belongs to one period).
     ``history_days`` is the number of past days averaged for that forecast.
@@ -32,12 +31,10 @@ def daily_trip_forecast(gold: DataFrame, horizon: int = 7, weeks: int = 4) -> Da
     last = daily.agg(F.max("trip_date").alias("last")).first()["last"]
     if last is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
-    first = last - timedelta(days=7 * weeks - 1)
-    recent = daily.where(F.col("trip_date").between(F.lit(first), F.lit(last)))
-    overall = recent.agg(F.avg("trips").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    by_weekday = recent.groupBy(F.dayofweek("trip_date").alias("dow")).agg(
-        F.avg("trips").alias("mean"), F.count(F.lit(1)).alias("n")
-    )
+    weight = F.pow(F.lit(0.5), F.floor(F.datediff(F.lit(last), "trip_date") / 7) / half_life)
+    figures = [(F.sum(F.col("trips") * weight) / F.sum(weight)).alias("mean"), F.count(F.lit(1)).alias("n")]
+    overall = daily.agg(*figures).first()
+    by_weekday = daily.groupBy(F.dayofweek("trip_date").alias("dow")).agg(*figures)
     future = spark.range(1, horizon + 1, numPartitions=1).select(
         F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_date"),
         F.col("id").cast("int").alias("horizon_days"),
@@ -45,6 +42,6 @@ def daily_trip_forecast(gold: DataFrame, horizon: int = 7, weeks: int = 4) -> Da
     return future.join(by_weekday, "dow", "left").select(
         "forecast_date",
         "horizon_days",
-        F.coalesce("mean", F.lit(float(overall["m"]))).cast("double").alias("forecast_trips"),
+        F.coalesce("mean", F.lit(float(overall["mean"]))).cast("double").alias("forecast_trips"),
         F.coalesce("n", F.lit(int(overall["n"]))).cast("long").alias("history_days"),
     ).orderBy("forecast_date")

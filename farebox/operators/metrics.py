@@ -72,8 +72,30 @@ def sort_by_date(df: DataFrame) -> DataFrame:
     return df.orderBy(*DAILY_KEY)
 
 
-def hourly_demand_by_zone(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
-    """Per period, pickup zone and hour of day: trips and revenue of in-period silver rows.
+def zone_hourly_rolling_demand(df: DataFrame, hours: int = 24, ts: str = PICKUP) -> DataFrame:
+    """Per period, pickup zone and hour with trips: the trips, and the zone's mean trips per hour
+    over up to ``hours`` clock hours before, without the current one.
+
+    Hours without trips count as 0, hours before the period don't count, and the first hour
+    of a period has no mean.  The window runs over the hourly counts, at most one row per
+    zone and hour of a month.
+    """
+    start = F.make_date("year", "month", F.lit(1)).cast("timestamp_ntz")
+    hour = F.timestamp_diff("HOUR", start, F.col(ts))
+    hourly = filter_own_period(df, ts).groupBy(*PERIOD_COLUMNS, "pu_location_id", hour.alias("_hour")).agg(
+        F.count(F.lit(1)).alias("trips"))
+    before = Window.partitionBy(*PERIOD_COLUMNS, "pu_location_id").orderBy("_hour").rangeBetween(-hours, -1)
+    mean = F.coalesce(F.sum("trips").over(before), F.lit(0)) / F.least(F.col("_hour"), F.lit(hours))
+    return hourly.select(
+        *PERIOD_COLUMNS, "pu_location_id", F.timestamp_add("HOUR", F.col("_hour").cast("int"), start).alias("pickup_hour"),
+        "trips", F.when(F.col("_hour") > 0, mean).alias(f"rolling_avg_trips_{hours}h"),
+    )
+
+
+def hourly_demand_by_zone(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """Per period, pickup zone and hour of day: trips and revenue of in-period trips.
+
+    ``trips`` holds each trip once, with its zone names.
 
     Sizes fleet needs by place and time.  A two-phase hash aggregate: the busiest
     pickup zone collapses to one partial row per task and hour before the shuffle,
@@ -81,23 +103,23 @@ def hourly_demand_by_zone(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
     is unknown keeps its id with NULL names.
     """
     return (
-        filter_own_period(silver, ts)
+        filter_own_period(trips, ts)
         .groupBy(*PERIOD_COLUMNS, "pu_location_id", "pu_borough", "pu_zone",
                  F.hour(ts).alias("pickup_hour"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"))
     )
 
 
-def borough_flows(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
+def borough_flows(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
     """Per period, pickup borough and dropoff borough: trips, revenue and mean distance.
 
-    An origin-destination table over in-period silver rows, at borough level so it
-    stays a few hundred rows per period.  A trip whose zone is unknown falls in the
+    An origin-destination table over in-period trips, each given once, at borough level
+    so it stays a few hundred rows per period.  A trip whose zone is unknown falls in the
     NULL borough of its role.  Two-phase, so a hot borough pair costs one partial
     row per task.
     """
     return (
-        filter_own_period(silver, ts)
+        filter_own_period(trips, ts)
         .groupBy(*PERIOD_COLUMNS, "pu_borough", "do_borough")
         .agg(
             F.count(F.lit(1)).alias("trips"),
@@ -107,7 +129,7 @@ def borough_flows(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
     )
 
 
-def payment_mix(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
+def payment_mix(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
     """Per period and payment type: trips, their share of the period, revenue and tips.
 
     ``avg_tip_share`` is the mean of tip over fare across trips with a positive
@@ -119,7 +141,7 @@ def payment_mix(silver: DataFrame, ts: str = PICKUP) -> DataFrame:
         F.col("tip_amount").cast("double") / F.col("fare_amount").cast("double"),
     )
     per_type = (
-        filter_own_period(silver, ts)
+        filter_own_period(trips, ts)
         .groupBy(*PERIOD_COLUMNS, "payment_type")
         .agg(
             F.count(F.lit(1)).alias("trips"),

@@ -91,20 +91,21 @@ def lookup_duplicate_keys(lookup: DataFrame) -> DataFrame:
 
 
 def layer_row_reconciliation(
-    conformed: DataFrame, deduplicated: DataFrame, silver: DataFrame, gold: DataFrame
+    conformed: DataFrame, deduplicated: DataFrame, silver: DataFrame
 ) -> DataFrame:
     """Row counts per period from raw to gold, so every lost or added row is explained.
 
-    Every input is reduced to one row per period before the joins.
+    Every input is reduced to one row per period before the joins.  Gold counts each
+    silver row of its own period once, so its trips are taken from the same aggregate.
     """
     raw = conformed.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("raw_rows"))
     dedup = deduplicated.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("_dedup_rows"))
     silv = silver.groupBy(*PERIOD).agg(
         F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(own_period()).alias("gold_trips"),
         F.count_if(~F.coalesce(own_period(), F.lit(False))).alias("out_of_period_rows"),
     )
-    gld = gold.groupBy(*PERIOD).agg(F.sum("total_trips").alias("gold_trips"))
-    out = raw.join(dedup, PERIOD, "left").join(silv, PERIOD, "left").join(gld, PERIOD, "left")
+    out = raw.join(dedup, PERIOD, "left").join(silv, PERIOD, "left")
     zero = F.lit(0).cast("long")
     return out.select(
         *PERIOD,

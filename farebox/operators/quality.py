@@ -235,7 +235,21 @@ def inversion_gap_by_vendor(silver: DataFrame) -> DataFrame:
 DURATION_QUANTILES = {"median_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
 
-def trip_duration_profile(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def implausible_pickup_dates(silver: DataFrame, years: int = 1) -> DataFrame:
+    """Per period and vendor with rows: pickups more than ``years`` years before the file's month.
+
+    Corrupt clocks write such dates; late rows of the months just before are no fault.  Any
+    such row fails the check, a NULL pickup doesn't.
+    """
+    earliest = F.make_date(F.col("year") - years, "month", F.lit(1)).cast("timestamp_ntz")
+    return (
+        silver.groupBy(*PERIOD, "vendor_id")
+        .agg(F.count_if(F.col(PICKUP) < earliest).alias("observed"))
+        .withColumn("passed", F.col("observed") == 0)
+    )
+
+
+def trip_duration_profile(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per period and vendor: trips with a dropoff at or after pickup, and their duration.
 
     Durations are minutes with fractions.  The quantiles are approximate, with a rank
@@ -247,7 +261,7 @@ def trip_duration_profile(silver: DataFrame, accuracy: int = 10_000) -> DataFram
     minutes = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF)) / F.lit(60_000_000.0)
     probs = list(DURATION_QUANTILES.values())
     profile = (
-        silver.where(F.col(DROPOFF) >= F.col(PICKUP))
+        trips.where(F.col(DROPOFF) >= F.col(PICKUP))
         .groupBy(*PERIOD, "vendor_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),

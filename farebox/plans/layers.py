@@ -13,6 +13,7 @@ overwrite replaces whatever a stopped run left in those periods.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +52,6 @@ class RunSettings:
     min_rows: int = MIN_ROWS
     max_rows: int = MAX_ROWS
     max_broadcast_rows: int | None = MAX_BROADCAST_ROWS
-    versions: list[str] = field(default_factory=lambda: ["2023", "2024", "2025"])
 
 
 @dataclass
@@ -95,20 +95,38 @@ def plan_periods(lake: Lake, layer: str, settings: RunSettings) -> tuple[dict, l
     return status, build
 
 
+def stored_periods(df: DataFrame) -> set[Period]:
+    """The periods that have rows; reads no column but the period."""
+    return {Period(r.year, r.month) for r in df.select(*PERIOD_COLUMNS).distinct().collect()}
+
+
+def require_source(lake: Lake, layer: str, build: list[Period], stored: set[Period], settings: RunSettings) -> None:
+    """Fail when a source period is marked as finished but its rows are gone.
+
+    A period whose marker reports 0 rows may be absent.
+    """
+    marked = lake.marked_periods(SOURCE_LAYER[layer], settings.start, settings.end)
+    absent = [str(p) for p in build if marked[p] != 0 and p not in stored]
+    if absent:
+        raise FileNotFoundError(f"{SOURCE_LAYER[layer]} is marked but not stored for {', '.join(absent)}")
+
+
 def bronze_job(
     spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, settings: RunSettings = RunSettings()
 ) -> LayerRun:
     """Land raw rows of every pending period in bronze, unchanged, with lineage.
 
-    Each schema version keeps its own schema and table.  Periods with no raw
-    rows in any version are reported as ``missing_source`` and left unmarked.
+    Each schema version keeps its own schema and table, written only when it has
+    rows to land.  Periods with no raw rows in any version are reported as
+    ``missing_source`` and left unmarked.
     """
     status, build = plan_periods(lake, "bronze", settings)
     totals: dict[Period, int] = {p: 0 for p in build}
     columns: dict[Period, int] = {}
     for version, df in raw.items():
-        stamped = stamp_lineage(df.where(in_periods(build)), settings.load_time)
-        written = lake.write_periods(stamped, "bronze", build, version=version, mark=False)
+        present = stored_periods(df.where(in_periods(build))) if build else set()
+        stamped = stamp_lineage(df.where(in_periods(present)), settings.load_time)
+        written = lake.write_periods(stamped, "bronze", present, version=version, mark=False)
         width = len([c for c in stamped.columns if c not in PERIOD_COLUMNS])
         for p, n in written.items():
             totals[p] += n
@@ -147,8 +165,9 @@ def silver_job(
     status, build = plan_periods(lake, "silver", settings)
     written = {}
     if build:
-        bronze = lake.read_versions("bronze", settings.start, settings.end, settings.versions)
+        bronze = lake.read_versions("bronze", settings.start, settings.end)
         bronze = {v: df.where(in_periods(build)) for v, df in bronze.items()}
+        require_source(lake, "silver", build, set().union(*map(stored_periods, bronze.values())), settings)
         if bronze:
             written = lake.write_periods(silver_frame(bronze, lookup, settings), "silver", build,
                                          rebalance=True)
@@ -166,13 +185,22 @@ def validate_job(spark: SparkSession, lake: Lake, settings: RunSettings = RunSet
 
     Verdicts replace the period's previous verdict in the lake's validation
     table.  A failed verdict never blocks later stages and no row changes.
+    Periods are checked in the schema of their own files, one scan per schema.
     """
-    silver = read_silver(spark, lake, settings.start, settings.end)
-    v = verdicts(
-        silver, spark=spark, start=settings.start, end=settings.end, as_of=settings.as_of,
-        min_rows=settings.min_rows, max_rows=settings.max_rows,
-    )
     periods = month_list(settings.start, settings.end)
+    marked = lake.marked_periods("silver", settings.start, settings.end)
+    schemas = lake.stored_schemas("silver", [p for p in periods if marked.get(p, 0) != 0])
+    absent = set(periods).difference(*(held for _, held in schemas.values()))
+    groups = [(spark.createDataFrame([], SILVER_SCHEMA), absent)] if absent else []
+    for schema, held in schemas.values():
+        groups.append((spark.read.schema(schema).parquet(lake.path("silver")).where(in_periods(held)), held))
+    v = reduce(DataFrame.unionByName, [
+        verdicts(
+            silver, spark=spark, start=settings.start, end=settings.end, as_of=settings.as_of,
+            min_rows=settings.min_rows, max_rows=settings.max_rows,
+        ).where(in_periods(held))
+        for silver, held in groups
+    ])
     lake.write_periods(v, "validation", periods, mark=False)
     stored = lake.read("validation", settings.start, settings.end, only_marked=False)
     return stored.select("year", "month", "success", "failed_checks", "rows")
@@ -195,6 +223,7 @@ def gold_job(spark: SparkSession, lake: Lake, settings: RunSettings = RunSetting
     written = {}
     if build:
         silver = read_silver(spark, lake, settings.start, settings.end).where(in_periods(build))
+        require_source(lake, "gold", build, stored_periods(silver), settings)
         written = lake.write_periods(gold_frame(silver), "gold", build, sort_within=["trip_date"])
     return LayerRun("gold", status, written)
 

@@ -23,7 +23,7 @@ from farebox.operators import metrics as M
 from farebox.operators import profiling as P
 from farebox.operators import quality as Q
 from farebox.plans import layers
-from farebox.sources.lake import Lake, scratch_root
+from farebox.sources.lake import Lake, is_folder, scratch_root
 from farebox.sources.raw import read_raw_trips, read_zone_lookup, scan_period
 from farebox.functions.periods import source_file_name
 from farebox.streaming import jobs as ST
@@ -56,6 +56,12 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return E.enrich_zones(deduplicated(spark, folder), C.conform_lookup(zone_lookup(spark, folder)))
 
 
+def placed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every deduplicated trip once, with its zone names, however often the lookup lists a zone."""
+    zones = E.one_row_per_zone(load_zone_lookup(spark, folder))
+    return E.enrich_zones(deduplicated(spark, folder), zones)
+
+
 def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_root(spark, "lake"))
 
@@ -245,15 +251,19 @@ def rolling_avg_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_demand_by_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return M.hourly_demand_by_zone(silver(spark, folder))
+    return M.hourly_demand_by_zone(placed_trips(spark, folder))
+
+
+def zone_hourly_rolling_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return M.zone_hourly_rolling_demand(deduplicated(spark, folder))
 
 
 def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return M.borough_flows(silver(spark, folder))
+    return M.borough_flows(placed_trips(spark, folder))
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return M.payment_mix(silver(spark, folder))
+    return M.payment_mix(deduplicated(spark, folder))
 
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +303,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.trip_duration_profile(silver(spark, folder))
+    return Q.trip_duration_profile(deduplicated(spark, folder))
+
+
+def implausible_pickup_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.implausible_pickup_dates(silver(spark, folder))
 
 
 def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +341,8 @@ def lookup_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return FA.fare_outliers(deduplicated(spark, folder))
+    rows = conformed(spark, folder)
+    return FA.fare_outliers(D.dedup_exact(rows), broadcast_stats=FA.few_groups(rows))
 
 
 def late_row_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,18 +353,23 @@ def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     conf = conformed(spark, folder)
     dedup = D.dedup_exact(conf)
     slv = E.enrich_zones(dedup, C.conform_lookup(zone_lookup(spark, folder)))
-    return P.layer_row_reconciliation(conf, dedup, slv, layers.gold_frame(slv))
+    return P.layer_row_reconciliation(conf, dedup, slv)
 
 
 # -- streaming ----------------------------------------------------------------
 
-def _raw_sources(folder: str) -> dict[str, tuple[str, str]]:
-    return {v: (folder.rstrip("/"), f"{t}.parquet") for v, t in RAW_TABLES.items()}
+def _raw_sources(spark: SparkSession, folder: str) -> dict[str, tuple[str, str | None]]:
+    """Where each version's files arrive: a folder of part files, or one file picked by name."""
+    root, out = folder.rstrip("/"), {}
+    for version, name in RAW_TABLES.items():
+        path = f"{root}/{name}.parquet"
+        out[version] = (path, None) if is_folder(spark, path) else (root, f"{name}.parquet")
+    return out
 
 
 def _stream_bronze(spark: SparkSession, folder: str) -> str:
     root = scratch_root(spark, "stream")
-    ST.stream_bronze(spark, _raw_sources(folder), f"{root}/bronze", f"{root}/_checkpoints",
+    ST.stream_bronze(spark, _raw_sources(spark, folder), f"{root}/bronze", f"{root}/_checkpoints",
                      DEFAULT_LOAD_TIME)
     return root
 

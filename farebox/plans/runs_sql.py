@@ -68,6 +68,18 @@ SILVER_CTE = """silver AS (
 SILVER_WITH = f"WITH {CONFORMED_CTE}, {LOOKUP_CTE}, {DEDUP_CTE}, {PICKUP_CTE}, {SILVER_CTE}"
 DEDUP_WITH = f"WITH {CONFORMED_CTE}, {DEDUP_CTE}"
 
+# Each zone id once, so that every trip counts once.
+ZONES_CTE = """zones AS (
+  SELECT * EXCLUDE (n) FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY borough DESC NULLS LAST,
+                                 zone DESC NULLS LAST, service_zone DESC NULLS LAST) AS n
+    FROM lookup)
+  WHERE n = 1)"""
+PLACED_WITH = (
+    f"WITH {CONFORMED_CTE}, {LOOKUP_CTE}, {ZONES_CTE}, {DEDUP_CTE}, "
+    + f"{PICKUP_CTE}, {SILVER_CTE}".replace("JOIN lookup", "JOIN zones")
+)
+
 DAILY_CTE = """daily AS (
   SELECT year, month, CAST(tpep_pickup_datetime AS DATE) AS trip_date,
          count(*) AS total_trips,
@@ -431,7 +443,7 @@ SELECT year, month, count(*) AS rows_written FROM silver GROUP BY year, month"""
 
 # -- demand, fares and late rows ----------------------------------------------
 
-HOURLY_DEMAND_BY_ZONE = f"""{SILVER_WITH}
+HOURLY_DEMAND_BY_ZONE = f"""{PLACED_WITH}
 SELECT year, month, pu_location_id, pu_borough, pu_zone,
        CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
        count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
@@ -473,7 +485,7 @@ SELECT year, month, count(*) AS total_rows, count(lag) AS late_rows,
        count_if(lag <= 7) AS late_within_7_days, count_if(lag > 31) AS late_over_31_days
 FROM lagged GROUP BY ALL"""
 
-BOROUGH_FLOWS = f"""{SILVER_WITH}
+BOROUGH_FLOWS = f"""{PLACED_WITH}
 SELECT year, month, pu_borough, do_borough, count(*) AS trips,
        CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
        avg(trip_distance) AS avg_trip_distance
@@ -481,7 +493,7 @@ FROM silver
 WHERE year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month
 GROUP BY ALL"""
 
-PAYMENT_MIX = f"""{SILVER_WITH},
+PAYMENT_MIX = f"""{PLACED_WITH},
 per_type AS (
   SELECT year, month, payment_type, count(*) AS trips,
          CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
@@ -495,3 +507,23 @@ SELECT year, month, payment_type, trips,
        CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY year, month) AS trip_share,
        total_revenue, total_tips, avg_tip_share
 FROM per_type"""
+
+IMPLAUSIBLE_PICKUP_DATES = f"""{SILVER_WITH}
+SELECT year, month, vendor_id,
+       count(*) FILTER (WHERE tpep_pickup_datetime < make_timestamp(year - 1, month, 1, 0, 0, 0)) AS observed,
+       count(*) FILTER (WHERE tpep_pickup_datetime < make_timestamp(year - 1, month, 1, 0, 0, 0)) = 0 AS passed
+FROM silver GROUP BY year, month, vendor_id"""
+
+ZONE_HOURLY_ROLLING_DEMAND = f"""{DEDUP_WITH},
+hourly AS (
+  SELECT year, month, pu_location_id, date_trunc('hour', tpep_pickup_datetime) AS pickup_hour,
+         date_diff('hour', make_timestamp(year, month, 1, 0, 0, 0), date_trunc('hour', tpep_pickup_datetime)) AS h,
+         count(*) AS trips
+  FROM dedup
+  WHERE year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month
+  GROUP BY ALL)
+SELECT year, month, pu_location_id, pickup_hour, trips,
+       CASE WHEN h > 0 THEN CAST(coalesce(sum(trips) OVER (
+              PARTITION BY year, month, pu_location_id ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS DOUBLE)
+            / least(h, 24) END AS rolling_avg_trips_24h
+FROM hourly"""

@@ -65,24 +65,35 @@ def scratch_root(spark: SparkSession, name: str = "farebox") -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool | None:
-    """Whether a Hadoop path exists; ``None`` when the session has no JVM gateway."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return None
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below a path, sorted; none when it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
 def _exists_read(reader, path: str, spark: SparkSession):
     """Read a Parquet folder, or ``None`` when it does not exist yet."""
-    exists = _path_exists(spark, path)
-    if exists is False:
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
         return None
     try:
         return reader.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        # A folder without data files, such as one that a stopped first write left behind.
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -152,8 +163,8 @@ class Lake:
     ) -> dict[Period, int]:
         """Write the given periods of ``df`` to a layer, replacing exactly those periods.
 
-        Rows per period are counted by an observation on the write itself, so no
-        second pass over the input runs.  Returns ``{period: rows_written}`` for
+        Rows per period are counted by an observation in the stage that writes, after
+        any shuffle, so no second pass over the input runs.  Returns ``{period: rows_written}`` for
         every requested period (0 when it had no rows) and, with ``mark``, appends
         their markers after the commit.
 
@@ -175,9 +186,8 @@ class Lake:
             )
             for p in periods
         ]
-        out = df.observe(observation, *metrics)
-        if rebalance:
-            out = out.hint("rebalance", "year", "month")
+        out = df.hint("rebalance", "year", "month") if rebalance else df
+        out = out.observe(observation, *metrics)
         if sort_within:
             out = out.sortWithinPartitions("year", "month", *sort_within)
         (
@@ -219,10 +229,23 @@ class Lake:
             df = df.where(in_periods(done))
         return df
 
-    def read_versions(self, layer: str, start, end, versions) -> dict[str, DataFrame]:
-        """One DataFrame per stored schema version of a layer (bronze)."""
+    def stored_schemas(self, layer: str, periods) -> dict[str, tuple[T.StructType, list[Period]]]:
+        """The schemas in which the given periods of a layer are stored, each with its periods.
+
+        Only file footers are read, one folder per period.
+        """
+        found: dict[str, tuple[T.StructType, list[Period]]] = {}
+        for p in periods:
+            path = f"{self.path(layer)}/year={p.year}/month={p.month}"
+            df = _exists_read(self.spark.read.option("basePath", self.path(layer)), path, self.spark)
+            if df is not None:
+                found.setdefault(df.schema.json(), (df.schema, []))[1].append(p)
+        return found
+
+    def read_versions(self, layer: str, start, end) -> dict[str, DataFrame]:
+        """One DataFrame per schema version that a layer (bronze) holds, whatever its name."""
         out = {}
-        for v in versions:
+        for v in subfolders(self.spark, self.path(layer)):
             df = self.read(layer, start, end, version=v, only_marked=False)
             if df is not None:
                 out[v] = df

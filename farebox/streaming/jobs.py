@@ -4,10 +4,10 @@
   appended by the Parquet file sink, whose commit log makes every micro-batch
   land exactly once across restarts (the checkpoint records consumed files).
 * Silver: bronze sink folders are read back as streams, conformed per version,
-  unioned, deduplicated with streaming ``dropDuplicates`` over every silver
-  column (period included, so repeats are dropped within their period whenever
+  unioned, deduplicated with streaming ``dropDuplicates`` over the period and a
+  digest of the whole row (so repeats are dropped within their period whenever
   they arrive) and joined to the static, broadcast zone lookup.  Deduplication
-  state holds one entry per distinct row; with no event-time bound on late
+  state holds one digest per distinct row; with no event-time bound on late
   files it cannot be expired, so the RocksDB state store is used, which keeps
   state on local disk and checkpoints it incrementally.
 * Daily metrics and quality counts: streaming aggregations whose state holds
@@ -19,7 +19,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,15 @@ def _file_stream(
     return stream.parquet(path)
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal for equal rows, and a NULL differs from every value.
+
+    Adding 0 turns a negative zero into the zero that it equals.
+    """
+    values = [(F.col(n) + F.lit(0.0)).alias(n) if t == "double" else F.col(n) for n, t in rows.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
+
+
 def _run(writer, path: str | None = None) -> None:
     query = writer.trigger(availableNow=True).start(path) if path else \
         writer.trigger(availableNow=True).start()
@@ -130,7 +139,7 @@ def stream_silver(
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
-    deduped = rows.dropDuplicates()
+    deduped = rows.withColumn("_digest", row_digest(rows)).dropDuplicates([*PERIOD_COLUMNS, "_digest"]).drop("_digest")
     silver = enrich_zones(deduped, conform_lookup(lookup)).select(*SILVER_COLUMNS)
     writer = (
         silver.writeStream.format("parquet")

@@ -54,6 +54,8 @@ CASES = [
     (runs.late_row_lag, S.LATE_ROW_LAG, False),
     (runs.borough_flows, S.BOROUGH_FLOWS, False),
     (runs.payment_mix, S.PAYMENT_MIX, False),
+    (runs.implausible_pickup_dates, S.IMPLAUSIBLE_PICKUP_DATES, False),
+    (runs.zone_hourly_rolling_demand, S.ZONE_HOURLY_ROLLING_DEMAND, False),
 ]
 
 
