@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.words import split_words
+from farebox.llm.words import each, split_words
 
 MIN_SIMILARITY = 0.8
 RECALL = 0.95
@@ -211,7 +211,7 @@ def find_passages(text: Column | str, index: PassageIndex) -> Column:
     @F.arrow_udf(LEAKS)
     def search(texts: pa.Array) -> pa.Array:
         out, block, size = [], [], 0
-        for value in texts.cast(pa.binary()).to_pylist():
+        for value in each(texts.cast(pa.binary())):
             block.append(split_words(value or b""))
             size += len(value or b"")
             if size >= TEXT_BLOCK:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.words import split_words
+from farebox.llm.words import each, split_words
 
 #: Phrases whose words must stand next to each other, and their labels.
 PHRASES = {
@@ -191,7 +191,7 @@ def find_licenses(text: Column | str, phrases: dict[str, str] = PHRASES, templat
 
     @F.arrow_udf(RESULT)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(map(look, texts.cast(pa.binary()).to_pylist()), kind)
+        return pa.array(map(look, each(texts.cast(pa.binary()))), kind)
 
     return search(text)
 

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from farebox.llm.words import each
+
 SPACE = "▁"  # the word-start marker
 NORMAL, USER, BYTE = 1, 4, 6  # kinds of pieces
 UNIGRAM = 1  # kind of model; 2 is BPE
@@ -150,10 +152,10 @@ class Codec:
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
-def blocks(texts: list[str | None], most: int = 1 << 20):
+def blocks(texts: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
     """Runs of texts with about ``most`` characters, nulls as empty texts."""
     block, size = [], 0
-    for text in texts:
+    for text in each(texts):
         block.append(text or "")
         size += len(block[-1])
         if size >= most:
@@ -178,15 +180,15 @@ def encode(text: Column | str, model: PieceModel) -> Column:
         os.environ["RAYON_NUM_THREADS"] = str(TaskContext.get().cpus())  # as many threads as the task has CPUs
         library = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            found, same, agreed = [], [], []
-            for block in blocks(batch.to_pylist()):
-                for text, ids in zip(block, codec.encode(block)):
-                    found.append(ids)
+            lists, same, agreed = [], [], []
+            for block in blocks(batch):
+                found = codec.encode(block)
+                for text, ids in zip(block, found):
                     same.append(codec.decode(ids) == text)
                     agreed.append(library.encode(text) == ids.tolist() if crc32(text.encode()) % VERIFIED_SHARE == 0 else None)
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *found])))
-            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *found]))))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
                                              ["ids", "round_trip", "verified"], mask=batch.is_null())
 
     return run(text)

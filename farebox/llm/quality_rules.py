@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.labelled import labelled_sample
+from farebox.llm.words import each
 
 MAX_LABELLED = 20_000
 MIN_WORDS = 50
@@ -75,7 +76,7 @@ def statistics(text: Column | str) -> Column:
 
     @F.arrow_udf(STATISTICS)
     def describe(texts: pa.Array) -> pa.Array:
-        columns = list(zip(*map(text_statistics, texts.cast(pa.binary()).to_pylist()))) or [()] * len(names)
+        columns = list(zip(*map(text_statistics, each(texts.cast(pa.binary()))))) or [()] * len(names)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return describe(text)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.graph import connected_components
 from farebox.llm.storage import stored
+from farebox.llm.words import each
 
 SEED = 42
 BITS = 64
@@ -57,7 +58,7 @@ def fingerprint(text: Column | str, shingle: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def prints(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(t, shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([simhash(t, shingle) for t in each(texts.cast(pa.binary()))], pa.int64())
 
     return prints(text)
 

@@ -124,11 +124,11 @@ def count_tokens(text: Column | str, model: PieceModel) -> Column:
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            given, out = batch.to_pylist(), []
-            for block in blocks(given):
+            out = []
+            for block in blocks(batch):
                 texts = list(map(split, block))
                 counter.learn(set().union(*texts))
                 out += [sum(map(counter.counts.__getitem__, words)) for words in texts]
-            yield pa.array([None if t is None else n for t, n in zip(given, out)], pa.int64())
+            yield pa.array(out, pa.int64(), mask=batch.is_null().to_numpy(zero_copy_only=False))
 
     return count(text)

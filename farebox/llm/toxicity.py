@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.labelled import labelled_sample
 from farebox.llm.storage import stored
+from farebox.llm.words import each
 
 MAX_LABELLED = 20_000
 MAX_TERMS = 600
@@ -147,7 +148,7 @@ def text_features(text: Column | str, lexicon: dict[str, float]) -> Column:
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.array([describer.features(t or "") for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([describer.features(t or "") for t in each(texts)], pa.list_(pa.float64()))
 
     return describe(text)
 
