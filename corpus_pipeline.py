@@ -40,8 +40,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add token ids, checked by decoding them."""
-    return pieces.encode_documents(docs, tokenizer_model(spark))
+    """Add token ids, checked by decoding them.
+
+    The workers still hold memory from earlier stages, so fewer words are remembered.
+    """
+    return pieces.encode_documents(docs, tokenizer_model(spark), cached_words=200_000)
 
 
 STAGES = [

@@ -122,7 +122,8 @@ def word_splitter(model: PieceModel) -> Callable[[str], list[str]]:
 class Codec:
     """Encodes and decodes texts, remembering the tokens of words it has met."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         self.tokenizer, self.by_word, self.split = model.tokenizer(), model.words_apart, word_splitter(model)
         if self.by_word:
             self.tokenizer = Tokenizer(self.tokenizer.model)  # the words that it gets are normalised already
@@ -137,7 +138,7 @@ class Codec:
             return [np.array(e.ids, "<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = list(map(self.split, texts))
         words = set().union(*split)
-        if len(self.known) + len(words) > CACHED_WORDS:
+        if len(self.known) + len(words) > self.cached_words:
             self.known.clear()
         fresh = [w for w in words if w not in self.known]
         for i in range(0, len(fresh), WORDS_AT_ONCE):
@@ -164,7 +165,7 @@ def blocks(texts: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
     yield block
 
 
-def encode(text: Column | str, model: PieceModel) -> Column:
+def encode(text: Column | str, model: PieceModel, cached_words: int = CACHED_WORDS) -> Column:
     """Token ids of a text column, whether decoding them gives the text back, and whether
     SentencePiece finds the same ids.
 
@@ -172,7 +173,7 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     null for the others.  A null text has a null result, an empty one no ids.  A text that
     holds the word-start marker itself decodes to spaces there, as with SentencePiece.
     """
-    codec, proto = Codec(model), model.proto
+    codec, proto = Codec(model, cached_words), model.proto
 
     @F.arrow_udf(ENCODED)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -188,17 +189,20 @@ def encode(text: Column | str, model: PieceModel) -> Column:
                     agreed.append(library.encode(text) == ids.tolist() if crc32(text.encode()) % VERIFIED_SHARE == 0 else None)
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *found]))))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
+            ids = pa.concat_arrays(lists)
+            del lists, found  # the joined copy is enough while the result is sent
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
                                              ["ids", "round_trip", "verified"], mask=batch.is_null())
 
     return run(text)
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model: PieceModel, text_col: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """``docs`` with ``token_ids``, ``round_trip`` (decoding gives the text back) and ``verified``.
 
-    Columns so named are replaced.  All three are null for a null text.
+    Columns so named are replaced.  All three are null for a null text.  Remembering fewer
+    words (``cached_words``) takes less memory and more time.
     """
     kept = [F.col(c) for c in docs.columns if c not in ("token_ids", "round_trip", "verified")]
-    found = docs.select(F.struct(*kept).alias("row"), encode(text_col, model).alias("found"))
+    found = docs.select(F.struct(*kept).alias("row"), encode(text_col, model, cached_words).alias("found"))
     return found.select("row.*", F.col("found.ids").alias("token_ids"), "found.round_trip", "found.verified")
