@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -172,9 +173,8 @@ class PassageIndex:
         best: dict[tuple[int, int], dict] = {}
         for text, item, at in near:
             self._verify(texts[text], text, item, at * self.window, best)
-        for item, passage in enumerate(self.passages):
-            if 0 < len(passage) < MIN_WINDOW:
-                self._look_up(texts, item, passage, best)
+        for text, words in enumerate(texts):
+            self._look_up(words, text, best)
         out: list[list[dict]] = [[] for _ in texts]
         for (text, _), leak in sorted(best.items()):
             out[text].append(leak)
@@ -193,15 +193,21 @@ class PassageIndex:
             _, back = closest_part(passage[::-1], part[:end][::-1])
             best[text, item] = {"item": item, "first_word": low + end - back, "end_word": low + end, "distance": distance}
 
-    @staticmethod
-    def _look_up(texts: list[list[bytes]], item: int, passage: list[bytes], best: dict) -> None:
-        for text, words in enumerate(texts):
-            at = -1
-            while passage[0] in words[at + 1 :]:
-                at = words.index(passage[0], at + 1)
-                if words[at : at + len(passage)] == passage:
-                    best[text, item] = {"item": item, "first_word": at, "end_word": at + len(passage), "distance": 0}
-                    break
+    @cached_property
+    def short(self) -> dict[int, dict[tuple[bytes, ...], list[int]]]:
+        """The passages too short for a window, by their number of words and the words themselves."""
+        out: dict[int, dict[tuple[bytes, ...], list[int]]] = {}
+        for item, passage in enumerate(self.passages):
+            if 0 < len(passage) < MIN_WINDOW:
+                out.setdefault(len(passage), {}).setdefault(tuple(passage), []).append(item)
+        return out
+
+    def _look_up(self, words: list[bytes], text: int, best: dict) -> None:
+        """Add the first place of every short passage in ``words``."""
+        for n, passages in self.short.items():
+            for at, part in enumerate(zip(*(islice(words, i, None) for i in range(n)))):
+                for item in passages.get(part, ()):
+                    best.setdefault((text, item), {"item": item, "first_word": at, "end_word": at + n, "distance": 0})
 
 
 def find_passages(text: Column | str, index: PassageIndex) -> Column:

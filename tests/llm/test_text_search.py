@@ -82,3 +82,10 @@ def test_leaks_with_their_places(spark, odd_documents):
     assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()) == [4, 5]
     assert decontaminate.find_leaks(odd_documents, items).count() == 0 == decontaminate.find_leaks(docs, items.limit(0)).count()
     assert decontaminate.drop_leaks(odd_documents, items).count() == odd_documents.count()
+
+
+def test_short_passages_in_a_long_text():
+    index = PassageIndex.build([[b"a", b"b"], [b"a"], [b"a", b"b"], [b"b", b"a", b"c"], []])
+    text = [b"a"] * 300_000 + [b"b", b"a"]
+    places = {x["item"]: (x["first_word"], x["end_word"]) for x in index.search([[], text])[1]}
+    assert places == {0: (299_999, 300_001), 1: (0, 1), 2: (299_999, 300_001)}
