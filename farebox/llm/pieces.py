@@ -181,18 +181,17 @@ def encode(text: Column | str, model: PieceModel, cached_words: int = CACHED_WOR
         os.environ["RAYON_NUM_THREADS"] = str(TaskContext.get().cpus())  # as many threads as the task has CPUs
         library = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            lists, same, agreed = [], [], []
-            for block in blocks(batch):
-                found = codec.encode(block)
+            empty, at = batch.is_null(), 0
+            for block in blocks(batch):  # each goes back alone, so that neither side holds the ids of a whole batch
+                found, same, agreed = codec.encode(block), [], []
                 for text, ids in zip(block, found):
                     same.append(codec.decode(ids) == text)
                     agreed.append(library.encode(text) == ids.tolist() if crc32(text.encode()) % VERIFIED_SHARE == 0 else None)
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *found]))))
-            ids = pa.concat_arrays(lists)
-            del lists, found  # the joined copy is enough while the result is sent
-            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
-                                             ["ids", "round_trip", "verified"], mask=batch.is_null())
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *found])))
+                yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
+                                                 ["ids", "round_trip", "verified"], mask=empty.slice(at, len(block)))
+                at += len(block)
 
     return run(text)
 
