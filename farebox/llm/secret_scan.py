@@ -41,13 +41,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}", 32),
 )
+PRIVATE_KEY = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: A private key reaches from its first line to its last, whatever stands between: base64, header
+#: lines, written-out line breaks or quotes.  Where the last line is missing before the next key
+#: begins, the key ends with the first character that neither base64 nor a header line has.
+KEY_BLOCK = (rf"-----BEGIN {PRIVATE_KEY}(?:"
+             rf"(?:[^-]++|-(?!----(?:BEGIN|END) {PRIVATE_KEY}))*+-----END {PRIVATE_KEY}"
+             r"|(?:[A-Za-z0-9+/=\\\s]++|-(?!-)|:[^\r\n\\\"]*+)*+)")
 #: Private key blocks, signed web tokens, code-host and chat tokens, and passwords in addresses.
 MORE_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?", 40),
+    Rule("pem", KEY_BLOCK, 27, version=2),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 40),
     Rule("host", r"(?:gh[pousr]_|github_pat_|glpat-)[A-Za-z0-9_-]++", 24),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]++", 20),
-    Rule("login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@", 10),
+    Rule("login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]*+:[^\s/@]++@", 8, version=2),
 )
 RULES = BASE_RULES + MORE_RULES
 
