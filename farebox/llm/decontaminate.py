@@ -12,6 +12,8 @@ every passage is out of the question, so candidates come from hashing:
 3. A few random places of the sequence form a key.  Equal keys make a candidate.  Enough
    repetitions with other walks and places reach the wanted recall, which is measured on
    edited copies of the passages.
+4. Where they don't reach it, as with long passages only, the search is exact instead: a passage
+   with k edits holds one of k + 1 pieces unchanged, so every piece is looked up.
 
 Every candidate is then verified: the exact edit distance in words between the passage and the
 best-matching part of the document must leave the wanted similarity.
@@ -19,10 +21,11 @@ best-matching part of the document must leave the wanted similarity.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
-from itertools import islice
+from itertools import accumulate, chain, islice
 from zlib import crc32
 
 import numpy as np
@@ -44,6 +47,9 @@ TEXT_BLOCK = 4 << 20
 STRIP = 1 << 14
 FILTER_BITS = 18
 
+#: Sorted keys, the passage and the word of it that each stands for, and a filter of the keys' first bits.
+Table = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 LEAKS = "array<struct<item:int,first_word:bigint,end_word:bigint,distance:int>>"
 
 
@@ -73,6 +79,34 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
 
+def run_keys(codes: np.ndarray, length: int) -> np.ndarray:
+    """A key of every run of ``length`` words."""
+    keys = np.zeros(max(0, len(codes) - length + 1), np.uint64)
+    for i in range(length):
+        keys = (keys ^ codes[i : i + len(keys)]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def key_table(found: list[tuple]) -> Table:
+    """A table of keys, passages and words of the passages."""
+    keys, items, offsets = map(np.concatenate, zip(*found))
+    order = np.argsort(keys, kind="stable")
+    present = np.zeros(1 << FILTER_BITS, bool)
+    present[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
+    return keys[order], items[order], offsets[order], present
+
+
+def equal_keys(table: Table, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The places in ``keys`` that the table knows, each with passage and word of the passage."""
+    known, items, offsets, present = table
+    maybe = np.flatnonzero(present[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+    first = np.searchsorted(known, keys[maybe], "left")
+    for at, a, b in zip(maybe, first, np.searchsorted(known, keys[maybe], "right")):
+        for i in range(a, b):
+            yield int(at), int(items[i]), int(offsets[i])
+
+
 @dataclass
 class PassageIndex:
     """Keys of a block of passages, and the walks that make them."""
@@ -83,11 +117,15 @@ class PassageIndex:
     stride: int = 1
     steps: list[np.ndarray] = field(default_factory=list)
     places: list[np.ndarray] = field(default_factory=list)
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
+    tables: list[Table] = field(default_factory=list)
+    pieces: dict[int, Table] = field(default_factory=dict)
 
     @classmethod
     def build(cls, passages: list[list[bytes]], similarity: float = MIN_SIMILARITY, recall: float = RECALL, seed: int = 11) -> PassageIndex:
-        """Add repetitions until edited copies of the passages are found with the wanted recall."""
+        """Add repetitions until edited copies of the passages are found with the wanted recall.
+
+        If ``MAX_REPETITIONS`` don't reach it, pieces of the passages take their place.
+        """
         out = cls(passages, similarity)
         sizes = [len(p) for p in passages if len(p) >= MIN_WINDOW]
         if not sizes:
@@ -102,12 +140,30 @@ class PassageIndex:
             for t in np.flatnonzero(missed):
                 item, codes = trials[t]
                 missed[t] = not any(i == item for _, i, _ in out.candidates(codes, len(out.tables) - 1))
+        if missed.mean() > 1 - recall:
+            out.tables.clear()
+            out._add_pieces([i for i, p in enumerate(passages) if len(p) >= MIN_WINDOW])
         return out
 
+    def allowed(self, words: int) -> int:
+        """How many edits a passage of so many words may have."""
+        return int(words * (1 - self.similarity) + 1e-9)
+
+    def _add_pieces(self, items: list[int]) -> None:
+        """Cut each passage into one piece more than it may have edits."""
+        found: dict[int, list[tuple]] = {}
+        for item in items:
+            codes = word_codes(self.passages[item])
+            pieces = min(self.allowed(len(codes)) + 1, len(codes))
+            cuts = [len(codes) * i // pieces for i in range(pieces + 1)]
+            for a, b in zip(cuts, cuts[1:]):
+                found.setdefault(b - a, []).append((run_keys(codes[a:b], b - a), [item], [a]))
+        self.pieces = {length: key_table(some) for length, some in found.items()}
+
     def _trial(self, item: int, rng: np.random.Generator) -> tuple[int, np.ndarray]:
         """A passage with as many random edits as the similarity allows, between other words."""
         codes = list(word_codes(self.passages[item]))
-        for _ in range(int(len(codes) * (1 - self.similarity))):
+        for _ in range(self.allowed(len(codes))):
             at, kind = int(rng.integers(len(codes))), int(rng.integers(3))
             codes[at : at + (kind != 0)] = [] if kind == 1 else [np.uint32(rng.integers(1 << 32))]
         around = rng.integers(1 << 32, size=(2, self.window + int(rng.integers(self.stride))), dtype=np.uint32)
@@ -122,11 +178,7 @@ class PassageIndex:
             if len(passage) >= MIN_WINDOW:
                 keys = self.keys(word_codes(passage), 1, len(self.steps) - 1)
                 found.append((keys, np.full(len(keys), item), np.arange(len(keys))))
-        keys, items, offsets = map(np.concatenate, zip(*found))
-        order = np.argsort(keys, kind="stable")
-        present = np.zeros(1 << FILTER_BITS, bool)
-        present[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-        self.tables.append((keys[order], items[order], offsets[order], present))
+        self.tables.append(key_table(found))
 
     def keys(self, codes: np.ndarray, stride: int, repetition: int) -> np.ndarray:
         """The key of every window, ``stride`` words apart."""
@@ -153,26 +205,22 @@ class PassageIndex:
 
     def candidates(self, codes: np.ndarray, repetition: int) -> Iterator[tuple[int, int, int]]:
         """Windows with the key of a passage's window: word, passage, and word of the passage."""
-        known, items, offsets, present = self.tables[repetition]
-        keys = self.keys(codes, self.stride, repetition)
-        maybe = np.flatnonzero(present[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-        first = np.searchsorted(known, keys[maybe], "left")
-        for window, a, b in zip(maybe, first, np.searchsorted(known, keys[maybe], "right")):
-            for i in range(a, b):
-                yield int(window) * self.stride, int(items[i]), int(offsets[i])
+        for window, item, offset in equal_keys(self.tables[repetition], self.keys(codes, self.stride, repetition)):
+            yield window * self.stride, item, offset
 
     def search(self, texts: list[list[bytes]]) -> list[list[dict]]:
         """The leaks in each text: the best match of every passage that is similar enough."""
-        ends = np.cumsum([len(t) for t in texts])
+        ends = list(accumulate(map(len, texts)))
         codes = word_codes([w for t in texts for w in t])
         near = set()
-        for repetition in range(len(self.tables)):
-            for word, item, offset in self.candidates(codes, repetition):
-                text = int(np.searchsorted(ends, word, "right"))
-                near.add((text, item, (word - offset - int(ends[text]) + len(texts[text])) // self.window))
+        hits = [self.candidates(codes, repetition) for repetition in range(len(self.tables))]
+        hits += [equal_keys(table, run_keys(codes, length)) for length, table in self.pieces.items()]
+        for word, item, offset in chain.from_iterable(hits):
+            text = bisect_right(ends, word)
+            near.add((text, item, (word - offset - ends[text] + len(texts[text])) // len(self.passages[item])))
         best: dict[tuple[int, int], dict] = {}
-        for text, item, at in near:
-            self._verify(texts[text], text, item, at * self.window, best)
+        for text, item, at in sorted(near):
+            self._verify(texts[text], text, item, at * len(self.passages[item]), best)
         for text, words in enumerate(texts):
             self._look_up(words, text, best)
         out: list[list[dict]] = [[] for _ in texts]
@@ -181,14 +229,15 @@ class PassageIndex:
         return out
 
     def _verify(self, words: list[bytes], text: int, item: int, at: int, best: dict) -> None:
-        passage = self.passages[item]
-        allowed = int(len(passage) * (1 - self.similarity) + 1e-9)
+        passage, known = self.passages[item], best.get((text, item))
+        if known and not known["distance"]:
+            return
+        allowed = self.allowed(len(passage))
         low = max(0, at - allowed)
-        part = words[low : at + self.window + len(passage) + allowed]
+        part = words[low : at + 2 * len(passage) + allowed]
         if len(set(passage) - set(part)) > allowed:
             return
         distance, end = closest_part(passage, part)
-        known = best.get((text, item))
         if distance <= allowed and (known is None or distance < known["distance"]):
             _, back = closest_part(passage[::-1], part[:end][::-1])
             best[text, item] = {"item": item, "first_word": low + end - back, "end_word": low + end, "distance": distance}

@@ -72,6 +72,15 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark, sf_mid):
     assert hits >= 0.93 * tries
 
 
+def test_edited_copies_of_long_passages_are_found():
+    rng = random.Random(5)
+    items = [[b"w%d" % rng.randrange(3000) for _ in range(100)] for _ in range(40)]
+    index = PassageIndex.build(items)
+    leaks = [[w.encode() for w in edited([w.decode() for w in item], 20, rng)] for item in items]
+    found = index.search([[b"before"] * 30 + leak + [b"after"] * 30 for leak in leaks])
+    assert sum(any(x["item"] == i for x in leaks) for i, leaks in enumerate(found)) >= 0.95 * len(items)
+
+
 def test_leaks_with_their_places(spark, odd_documents):
     passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = spark.createDataFrame([("a", passage), ("b", "tiny one"), ("c", None), ("d", "")], "item_id string, text string")
