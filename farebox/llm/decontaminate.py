@@ -127,13 +127,14 @@ class PassageIndex:
         If ``MAX_REPETITIONS`` don't reach it, pieces of the passages take their place.
         """
         out = cls(passages, similarity)
-        sizes = [len(p) for p in passages if len(p) >= MIN_WINDOW]
-        if not sizes:
+        long = [i for i, p in enumerate(passages) if len(p) >= MIN_WINDOW]
+        if not long:
             return out
-        out.stride = max(1, min(sizes) // 4)
-        out.window = min(sizes) - out.stride + 1  # so that a passage of that size holds a whole window
+        least = min(len(passages[i]) for i in long)
+        out.stride = max(1, least // 4)
+        out.window = least - out.stride + 1  # so that a passage of that size holds a whole window
         rng = np.random.default_rng(seed)
-        trials = [out._trial(i, rng) for i in rng.choice(len(passages), 200) if len(passages[i]) >= MIN_WINDOW]
+        trials = [out._trial(i, rng) for i in rng.choice(long, 200)]
         missed = np.ones(len(trials), bool)
         while len(out.tables) < MAX_REPETITIONS and missed.mean() > 1 - recall:
             out._add(rng)
@@ -142,7 +143,7 @@ class PassageIndex:
                 missed[t] = not any(i == item for _, i, _ in out.candidates(codes, len(out.tables) - 1))
         if missed.mean() > 1 - recall:
             out.tables.clear()
-            out._add_pieces([i for i, p in enumerate(passages) if len(p) >= MIN_WINDOW])
+            out._add_pieces(long)
         return out
 
     def allowed(self, words: int) -> int:

@@ -81,6 +81,12 @@ def test_edited_copies_of_long_passages_are_found():
     assert sum(any(x["item"] == i for x in leaks) for i, leaks in enumerate(found)) >= 0.95 * len(items)
 
 
+def test_few_long_passages_among_short_ones_are_found():
+    long = [b"w%d" % i for i in range(30)]
+    index = PassageIndex.build([[b"answer%d" % i] for i in range(20_000)] + [long])
+    assert [x["item"] for x in index.search([[b"before", *long, b"after"]])[0]] == [20_000]
+
+
 def test_leaks_with_their_places(spark, odd_documents):
     passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = spark.createDataFrame([("a", passage), ("b", "tiny one"), ("c", None), ("d", "")], "item_id string, text string")
