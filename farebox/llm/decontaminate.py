@@ -41,7 +41,7 @@ MAX_REPETITIONS = 40
 PLACES = 6
 #: Passages are searched for in blocks of about this many bytes, which every task holds.
 BLOCK_BYTES = 4 << 20
-#: Shorter passages are looked up word for word.
+#: Shorter passages are looked up by their pieces, or word for word if they may have no edit.
 MIN_WINDOW = 8
 TEXT_BLOCK = 4 << 20
 STRIP = 1 << 14
@@ -124,11 +124,14 @@ class PassageIndex:
     def build(cls, passages: list[list[bytes]], similarity: float = MIN_SIMILARITY, recall: float = RECALL, seed: int = 11) -> PassageIndex:
         """Add repetitions until edited copies of the passages are found with the wanted recall.
 
-        If ``MAX_REPETITIONS`` don't reach it, pieces of the passages take their place.
+        If ``MAX_REPETITIONS`` don't reach it, pieces of the passages take their place.  Passages
+        too short for a window but long enough for an edit are always searched for by pieces.
         """
         out = cls(passages, similarity)
         long = [i for i, p in enumerate(passages) if len(p) >= MIN_WINDOW]
+        by_piece = [i for i, p in enumerate(passages) if len(p) < MIN_WINDOW and out.allowed(len(p))]
         if not long:
+            out._add_pieces(by_piece)
             return out
         least = min(len(passages[i]) for i in long)
         out.stride = max(1, least // 4)
@@ -143,7 +146,8 @@ class PassageIndex:
                 missed[t] = not any(i == item for _, i, _ in out.candidates(codes, len(out.tables) - 1))
         if missed.mean() > 1 - recall:
             out.tables.clear()
-            out._add_pieces(long)
+            by_piece += long
+        out._add_pieces(by_piece)
         return out
 
     def allowed(self, words: int) -> int:
@@ -245,15 +249,15 @@ class PassageIndex:
 
     @cached_property
     def short(self) -> dict[int, dict[tuple[bytes, ...], list[int]]]:
-        """The passages too short for a window, by their number of words and the words themselves."""
+        """The passages too short for any edit, by their number of words and the words themselves."""
         out: dict[int, dict[tuple[bytes, ...], list[int]]] = {}
         for item, passage in enumerate(self.passages):
-            if 0 < len(passage) < MIN_WINDOW:
+            if 0 < len(passage) < MIN_WINDOW and not self.allowed(len(passage)):
                 out.setdefault(len(passage), {}).setdefault(tuple(passage), []).append(item)
         return out
 
     def _look_up(self, words: list[bytes], text: int, best: dict) -> None:
-        """Add the first place of every short passage in ``words``."""
+        """Add the first place of every passage too short for any edit in ``words``."""
         for n, passages in self.short.items():
             for at, part in enumerate(zip(*(islice(words, i, None) for i in range(n)))):
                 for item in passages.get(part, ()):

@@ -99,6 +99,14 @@ def test_leaks_with_their_places(spark, odd_documents):
     assert decontaminate.drop_leaks(odd_documents, items).count() == odd_documents.count()
 
 
+def test_short_passages_with_one_edit():
+    items = [s.split() for s in (b"a b c d e", b"f g h i j k l", b"m n o p")]
+    texts = [s.split() for s in (b"x a b new d e x", b"f g h i j l", b"x f g new h i j k l", b"a b new d new", b"m n o x p", b"x m n o p")]
+    for others in ([], [[b"w%d" % i for i in range(20)]]):
+        found = PassageIndex.build(items + others).search(texts)
+        assert [[(x["item"], x["distance"]) for x in leaks] for leaks in found] == [[(0, 1)], [(1, 1)], [(1, 1)], [], [], [(2, 0)]]
+
+
 def test_short_passages_in_a_long_text():
     index = PassageIndex.build([[b"a", b"b"], [b"a"], [b"a", b"b"], [b"b", b"a", b"c"], []])
     text = [b"a"] * 300_000 + [b"b", b"a"]
