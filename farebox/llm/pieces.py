@@ -3,8 +3,8 @@
 The model file is a protocol buffer.  Its normaliser, word-start marker, pieces, scores and
 byte fallback are rebuilt as a ``tokenizers`` tokenizer, which encodes whole batches on all
 threads of a task.  Models of both kinds work: unigram models keep their scores, and BPE
-models get the merges that their scores imply.  A share of the texts is encoded by the
-SentencePiece library as well, and the result says whether both agree.
+models get the merges that their scores imply.  The SentencePiece library checks every
+text, and the result says whether both agree.  With BPE models it encodes each distinct word once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,6 @@ from farebox.llm.words import each
 SPACE = "▁"  # the word-start marker
 NORMAL, USER, BYTE = 1, 4, 6  # kinds of pieces
 UNIGRAM = 1  # kind of model; 2 is BPE
-VERIFIED_SHARE = 64
 CACHED_WORDS = 500_000
 WORDS_AT_ONCE = 10_000
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -67,7 +65,24 @@ class PieceModel:
     @cached_property
     def words_apart(self) -> bool:
         """Whether no piece reaches from one word into the next, so that words can be encoded alone."""
-        return not any(re.search(f"[^{SPACE}]{SPACE}", p) for p, k in zip(self.pieces, self.kinds) if k == NORMAL)
+        return not any(re.search(f"[^{SPACE}]{SPACE}", p) for p, k in zip(self.pieces, self.kinds) if k in (NORMAL, USER))
+
+    @cached_property
+    def words_checked(self) -> bool:
+        """Whether SentencePiece gives a text the ids of its words.
+
+        Unigram models add up scores over the whole text, so rounding can change a later word.
+        Without a piece for the word-start marker, unknown characters join across words.
+        """
+        return self.words_apart and not self.unigram and SPACE in self.pieces
+
+    def library(self, normalized: bool = False) -> sentencepiece.SentencePieceProcessor:
+        """The SentencePiece library with this model, for plain or for normalised texts."""
+        m = sentencepiece_model_pb2.ModelProto.FromString(self.proto)
+        if normalized:
+            m.normalizer_spec.precompiled_charsmap = b""
+            m.normalizer_spec.add_dummy_prefix = m.normalizer_spec.remove_extra_whitespaces = False
+        return sentencepiece.SentencePieceProcessor(model_proto=m.SerializeToString())
 
     def normalizer(self) -> normalizers.Sequence:
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
@@ -128,24 +143,55 @@ class Codec:
         if self.by_word:
             self.tokenizer = Tokenizer(self.tokenizer.model)  # the words that it gets are normalised already
         self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()  # known words to which SentencePiece gives other ids
+        self.model = model
         self.prefix = model.prefix
         self.bytes = [bytes([int(p[3:5], 16)]) if k == BYTE else p.replace(SPACE, " ").encode() if k in (NORMAL, USER) else b""
                       for p, k in zip(model.pieces, model.kinds)]
 
+    @cached_property
+    def library(self) -> sentencepiece.SentencePieceProcessor:
+        return self.model.library()
+
+    @cached_property
+    def word_library(self) -> sentencepiece.SentencePieceProcessor:
+        return self.model.library(normalized=True)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
+        return [ids for ids, _ in self.encode_verified(texts)]
+
+    def encode_verified(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """The token ids of each text, and whether SentencePiece finds the same."""
         if not self.by_word:
-            return [np.array(e.ids, "<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [np.array(e.ids, "<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return [(ids, self._same(text, ids)) for text, ids in zip(texts, found)]
         split = list(map(self.split, texts))
         words = set().union(*split)
-        if len(self.known) + len(words) > self.cached_words:
-            self.known.clear()
         fresh = [w for w in words if w not in self.known]
+        if len(self.known) + len(fresh) > self.cached_words:
+            self.known.clear()
+            self.differing.clear()
+            fresh = list(words)
         for i in range(0, len(fresh), WORDS_AT_ONCE):
             some = fresh[i : i + WORDS_AT_ONCE]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = array("i", found.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, s)), "<i4") for s in split]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(some, found))
+            if self.model.words_checked:
+                theirs = self.word_library.encode(some, num_threads=1)
+                self.differing.update(word for word, a, b in zip(some, found, theirs) if a != b)
+        out = []
+        for text, words in zip(texts, split):
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
+            if self.model.words_checked:
+                same = self.differing.isdisjoint(words) and self.library.normalize(text) == "".join(words)
+            else:
+                same = self._same(text, ids)
+            out.append((ids, same))
+        return out
+
+    def _same(self, text: str, ids: np.ndarray) -> bool:
+        return self.library.encode(text) == ids.tolist()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that form no character become replacement characters."""
@@ -169,24 +215,20 @@ def encode(text: Column | str, model: PieceModel, cached_words: int = CACHED_WOR
     """Token ids of a text column, whether decoding them gives the text back, and whether
     SentencePiece finds the same ids.
 
-    One text in ``VERIFIED_SHARE``, by checksum, is encoded by both libraries; ``verified`` is
-    null for the others.  A null text has a null result, an empty one no ids.  A text that
+    A null text has a null result, an empty one no ids.  A text that
     holds the word-start marker itself decodes to spaces there, as with SentencePiece.
     """
-    codec, proto = Codec(model, cached_words), model.proto
+    codec = Codec(model, cached_words)
 
     @F.arrow_udf(ENCODED)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         os.environ["RAYON_NUM_THREADS"] = str(TaskContext.get().cpus())  # as many threads as the task has CPUs
-        library = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for batch in batches:
             empty, at = batch.is_null(), 0
             for block in blocks(batch):  # each goes back alone, so that neither side holds the ids of a whole batch
-                found, same, agreed = codec.encode(block), [], []
-                for text, ids in zip(block, found):
-                    same.append(codec.decode(ids) == text)
-                    agreed.append(library.encode(text) == ids.tolist() if crc32(text.encode()) % VERIFIED_SHARE == 0 else None)
+                found, agreed = zip(*codec.encode_verified(block)) if block else ((), ())
+                same = [codec.decode(ids) == text for text, ids in zip(block, found)]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *found])))
                 yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
@@ -197,7 +239,8 @@ def encode(text: Column | str, model: PieceModel, cached_words: int = CACHED_WOR
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, text_col: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
-    """``docs`` with ``token_ids``, ``round_trip`` (decoding gives the text back) and ``verified``.
+    """``docs`` with ``token_ids``, ``round_trip`` (decoding gives the text back) and ``verified``
+    (SentencePiece finds the same ids).
 
     Columns so named are replaced.  All three are null for a null text.  Remembering fewer
     words (``cached_words``) takes less memory and more time.

@@ -61,8 +61,21 @@ def test_odd_documents(spark, odd_documents, tokenizer_path):
     assert pieces.encode_documents(odd_documents.limit(0), model).count() == 0
 
 
-def test_some_texts_are_verified(spark, sf_small, tokenizer_path):
+def test_every_text_is_verified(spark, sf_small, tokenizer_path):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     docs = docs.union(docs.withColumn("text", F.reverse("text")))
     counts = dict(pieces.encode_documents(docs, pieces.read_model(spark, tokenizer_path)).groupBy("verified").count().collect())
-    assert counts.get(True, 0) > 0 and False not in counts
+    assert counts == {True: docs.count()}
+
+
+@pytest.mark.parametrize("change", [bytes, as_unigram])
+def test_verification_equals_a_comparison_of_whole_texts(bpe, strings, change):
+    model = PieceModel.parse(change(bpe))
+    library, codec = model.library(), Codec(model)
+    word = codec.split("some other words")[1]
+    codec.encode(["some other words"])
+    found = codec.encode_verified(strings)
+    assert [same for _, same in found] == [library.encode(t) == ids.tolist() for t, (ids, _) in zip(strings, found)]
+    codec.known[word] = b""
+    codec.differing.add(word)
+    assert [same for _, same in codec.encode_verified(["some other words", "some words"])] == [False, True]
