@@ -197,6 +197,17 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return home.join(probes, ["part", "key"]).where((F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b")
 
 
+def find_groups(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's ``id`` and ``fingerprint``, and the ``root`` and smallest id (``component_id``) of every fingerprint's group."""
+    prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fingerprint")), "prints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct")
+    roots = stored(connected_components(similar_fingerprints(distinct, max_distance)), "roots")
+    linked = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    names = linked.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("least").alias("component_id"))
+    return prints, stored(linked.join(names, "root").select("fingerprint", "root", "component_id"), "groups")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Fingerprint every document and name its group of near copies.
@@ -207,13 +218,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     back per input row.  Null and empty texts share fingerprint 0 and are linked like any
     other; a null id never names a group, so a group of null ids has a null ``component_id``.
     """
-    prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fingerprint")), "prints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct")
-    roots = stored(connected_components(similar_fingerprints(distinct, max_distance)), "roots")
-    linked = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    names = linked.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = stored(linked.join(names, "root").select("fingerprint", "component_id"), "groups")
+    prints, groups = find_groups(docs, id_col, text_col, shingle, max_distance)
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -222,13 +227,14 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents without near copies: of each group, the one with the smallest id stays.
 
     Documents without an id can't be named as copies and stay.  Of several rows with the
-    same id, one stays.
+    same id, one stays in each group, so different texts that share an id are all kept.
     """
-    found = stored(near_duplicates(docs, id_col, text_col, shingle, max_distance), "groups")
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
-    repeated = found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+    prints, groups = find_groups(docs, id_col, text_col, shingle, max_distance)
+    repeated = prints.where("id IS NOT NULL").groupBy("id").count().where("count > 1")
     if repeated.isEmpty():
-        return kept
-    named = kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-    return named.unionByName(kept.where(F.col(id_col).isNull()))
+        found = stored(prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "component_id"), "found")
+        copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
+        return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fingerprint"))
+    first = rows.where("id IS NOT NULL").join(groups, "fingerprint").where("id = component_id").dropDuplicates(["id", "root"])
+    return first.select("row.*").unionByName(docs.where(F.col(id_col).isNull()))

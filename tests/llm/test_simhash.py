@@ -70,6 +70,12 @@ def test_one_document_of_each_group_stays(odd_documents):
     assert simhash.keep_one_per_group(odd_documents.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    one, two, three = "one plain text of a few words", "something else entirely, about other things", "a third of its own kind"
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, two), (2, three), (2, three)], "doc_id int, text string")
+    assert sorted(map(tuple, simhash.keep_one_per_group(docs).collect())) == sorted([(1, one), (2, two), (2, three)])
+
+
 def test_components_of_a_long_chain_and_of_no_links(spark):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = graph.connected_components(chain)
