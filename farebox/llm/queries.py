@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    chat, decontaminate, licenses, pieces, quality_rules, secret_scan, sharding, simhash, token_counts, toxicity,
+    chat, decontaminate, licenses, pieces, quality_rules, secret_scan, sharding, simhash, spelling, token_counts, toxicity,
 )
 
 
@@ -105,3 +105,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(docs, ["source", "lang", "n_chars"], shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """The prevailing spelling of every word of seven or more letters that occurs twice or more."""
+    return spelling.group_variants(spelling.count_words(docs))
