@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    chat, decontaminate, licenses, pieces, quality_rules, secret_scan, sharding, simhash, spelling, token_counts, toxicity,
+    chat, decontaminate, licenses, pieces, quality_rules, repeats, secret_scan, sharding, simhash, spelling, token_counts, toxicity,
 )
 
 
@@ -110,3 +110,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_forms(docs: DataFrame) -> DataFrame:
     """The prevailing spelling of every word of seven or more letters that occurs twice or more."""
     return spelling.group_variants(spelling.count_words(docs))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of 50 words from earlier documents are cut out."""
+    found = repeats.drop_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
