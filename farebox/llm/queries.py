@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    chat, decontaminate, licenses, pieces, quality_rules, repeats, secret_scan, sharding, simhash, spelling, token_counts, toxicity,
+    chat, decontaminate, lexical_search, licenses, pieces, quality_rules, repeats, secret_scan, sharding, simhash, spelling, token_counts, toxicity,
 )
 
 
@@ -116,3 +116,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages of 50 words from earlier documents are cut out."""
     found = repeats.drop_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
