@@ -13,6 +13,7 @@ from farebox.operators.lineage import stamp_ingestion_time, stamp_source_file
 from farebox.trips import (
     CANONICAL_COLUMNS,
     CODE_COLUMNS,
+    CONTENT_COLUMNS,
     LOOKUP_COLUMNS,
     LOOKUP_RENAMES,
     MONEY_COLUMNS,
@@ -110,6 +111,12 @@ def select_canonical(df: DataFrame, columns=CANONICAL_COLUMNS, keep=PERIOD_COLUM
     return df.select(*[_col(c) for c in wanted])
 
 
+def lacking_columns(names) -> list[str]:
+    """The canonical columns that a raw file with these column names can't give."""
+    given = {TRIP_RENAMES.get(n, n) for n in names} | set(OPTIONAL_COLUMNS)
+    return [c for c in CONTENT_COLUMNS if c not in given]
+
+
 def conform_schema(df: DataFrame, load_time=None) -> DataFrame:
     """Rename, fill, cast and order one schema version into the canonical trip schema.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.trips import PERIOD_COLUMNS, PICKUP
+from farebox.trips import CONTENT_COLUMNS, PERIOD_COLUMNS, PICKUP
 
 DAILY_KEY = PERIOD_COLUMNS + ["trip_date"]
 
@@ -92,6 +92,38 @@ def zone_hourly_rolling_demand(df: DataFrame, hours: int = 24, ts: str = PICKUP)
     )
 
 
+def calendar_daily_series(
+    trips: DataFrame, start: str = "2023-01-01", end: str = "2025-12-31", days: int = 7, ts: str = PICKUP
+) -> DataFrame:
+    """One row per date from ``start`` to ``end``: trips on their true day, whatever file brought them.
+
+    A trip that several files hold counts once; ``other_file_trips`` are those that no file of
+    their own month holds.  Dates without trips count 0.  The rolling mean runs over calendar
+    days, across the ends of months, and starts with the range.  Copies of a trip collapse
+    before and after the shuffle, and the window sees one row per date.
+    """
+    date = F.to_date(ts)
+    per_trip = (
+        trips.where(date.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        .groupBy(*CONTENT_COLUMNS)
+        .agg(F.max(own_period(ts)).alias("_own"))
+    )
+    daily = per_trip.groupBy(date.alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.count_if(~F.col("_own")).alias("other_file_trips"),
+        F.sum(F.coalesce("total_amount", F.lit(0).cast("decimal(10,2)"))).alias("total_revenue"),
+    )
+    calendar = trips.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("trip_date"))
+    none = {"total_trips": "bigint", "other_file_trips": "bigint", "total_revenue": "decimal(20,2)"}
+    week = Window.orderBy("trip_date").rowsBetween(1 - days, 0)
+    return (
+        calendar.join(daily, "trip_date", "left")
+        .select("trip_date", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in none.items()])
+        .withColumn(f"rolling_avg_trips_{days}d", F.avg("total_trips").over(week))
+    )
+
+
 def hourly_demand_by_zone(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
     """Per period, pickup zone and hour of day: trips and revenue of in-period trips.
 

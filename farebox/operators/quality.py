@@ -9,6 +9,8 @@ still gets a verdict.  Checks report; they never change or remove rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,24 @@ def inverted() -> Column:
     return F.col(DROPOFF) < F.col(PICKUP)
 
 
+def row_faults(as_of: str = DEFAULT_AS_OF, years: int = 1) -> dict[str, Column]:
+    """The faults that a single silver row can have, each with a condition that holds for such rows."""
+    earliest = F.make_date(F.col("year") - years, "month", F.lit(1)).cast("timestamp_ntz")
+    return {
+        "not_null": reduce(Column.__or__, [F.col(c).isNull() for c in REQUIRED_COLUMNS]),
+        "future_pickup": F.col(PICKUP) > wall_clock_literal(as_of),
+        "future_dropoff": F.col(DROPOFF) > wall_clock_literal(as_of),
+        "interval_order": inverted(),
+        "old_pickup": F.col(PICKUP) < earliest,
+    }
+
+
+def with_reasons(silver: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Silver rows with ``reasons``, the names of all faults a row has; empty for a usable trip."""
+    names = [F.when(fault, F.lit(name)) for name, fault in row_faults(as_of).items()]
+    return silver.withColumn("reasons", F.array_compact(F.array(*names)))
+
+
 def _observed(df: DataFrame, check: str, as_of: str) -> Column:
     """The aggregate a check observes, as a long; NULL when its columns are missing."""
     cols = set(df.columns)
@@ -54,17 +74,14 @@ def _observed(df: DataFrame, check: str, as_of: str) -> Column:
         if len(present) < len(REQUIRED_COLUMNS):
             # A missing column is missing in every row.
             return F.count(F.lit(1))
-        any_null = F.lit(False)
-        for c in present:
-            any_null = any_null | F.col(c).isNull()
-        return F.count_if(any_null)
+        return F.count_if(row_faults(as_of)[check])
     if check == "row_count":
         return F.count(F.lit(1))
     if check in ("future_pickup", "future_dropoff"):
         ts = PICKUP if check == "future_pickup" else DROPOFF
         if ts not in cols:
             return F.lit(None).cast("long")
-        return F.count_if(F.col(ts) > wall_clock_literal(as_of))
+        return F.count_if(row_faults(as_of)[check])
     if check == "interval_order":
         if PICKUP not in cols or DROPOFF not in cols:
             return F.lit(None).cast("long")
@@ -241,10 +258,9 @@ def implausible_pickup_dates(silver: DataFrame, years: int = 1) -> DataFrame:
     Corrupt clocks write such dates; late rows of the months just before are no fault.  Any
     such row fails the check, a NULL pickup doesn't.
     """
-    earliest = F.make_date(F.col("year") - years, "month", F.lit(1)).cast("timestamp_ntz")
     return (
         silver.groupBy(*PERIOD, "vendor_id")
-        .agg(F.count_if(F.col(PICKUP) < earliest).alias("observed"))
+        .agg(F.count_if(row_faults(years=years)["old_pickup"]).alias("observed"))
         .withColumn("passed", F.col("observed") == 0)
     )
 

@@ -12,6 +12,7 @@ overwrite replaces whatever a stopped run left in those periods.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -24,7 +25,7 @@ from farebox.operators.enrich import MAX_BROADCAST_ROWS, enrich_zones
 from farebox.operators.lineage import stamp_lineage
 from farebox.operators.metrics import daily_metrics, rolling_avg_trips
 from farebox.operators.quality import verdicts
-from farebox.sources.lake import Lake
+from farebox.sources.lake import Lake, subfolders
 from farebox.trips import (
     DEFAULT_AS_OF,
     DEFAULT_END,
@@ -100,12 +101,15 @@ def stored_periods(df: DataFrame) -> set[Period]:
     return {Period(r.year, r.month) for r in df.select(*PERIOD_COLUMNS).distinct().collect()}
 
 
-def require_source(lake: Lake, layer: str, build: list[Period], stored: set[Period], settings: RunSettings) -> None:
+def require_source(lake: Lake, layer: str, build: list[Period], settings: RunSettings) -> None:
     """Fail when a source period is marked as finished but its rows are gone.
 
     A period whose marker reports 0 rows may be absent.
     """
-    marked = lake.marked_periods(SOURCE_LAYER[layer], settings.start, settings.end)
+    source = SOURCE_LAYER[layer]
+    marked = lake.marked_periods(source, settings.start, settings.end)
+    versions = subfolders(lake.spark, lake.path(source)) if source == "bronze" else [None]
+    stored = set().union(*(lake.held_periods(source, v) for v in versions))
     absent = [str(p) for p in build if marked[p] != 0 and p not in stored]
     if absent:
         raise FileNotFoundError(f"{SOURCE_LAYER[layer]} is marked but not stored for {', '.join(absent)}")
@@ -123,16 +127,21 @@ def bronze_job(
     status, build = plan_periods(lake, "bronze", settings)
     totals: dict[Period, int] = {p: 0 for p in build}
     columns: dict[Period, int] = {}
+    landed_in: dict[str, set[Period]] = defaultdict(set)
     for version, df in raw.items():
         present = stored_periods(df.where(in_periods(build))) if build else set()
         stamped = stamp_lineage(df.where(in_periods(present)), settings.load_time)
         written = lake.write_periods(stamped, "bronze", present, version=version, mark=False)
         width = len([c for c in stamped.columns if c not in PERIOD_COLUMNS])
+        landed_in[version] = present
         for p, n in written.items():
             totals[p] += n
             if n:
                 columns[p] = width
     landed = {p: n for p, n in totals.items() if n > 0}
+    for other in subfolders(spark, lake.path("bronze")):
+        # What a stopped run left of these periods under another schema.
+        lake.clear("bronze", set(landed) - landed_in[other], version=other)
     for p in build:
         if p not in landed:
             status[p] = "missing_source"
@@ -163,15 +172,19 @@ def silver_job(
 ) -> LayerRun:
     """Build silver for every pending period whose bronze is finished, in one write."""
     status, build = plan_periods(lake, "silver", settings)
-    written = {}
-    if build:
-        bronze = lake.read_versions("bronze", settings.start, settings.end)
-        bronze = {v: df.where(in_periods(build)) for v, df in bronze.items()}
-        require_source(lake, "silver", build, set().union(*map(stored_periods, bronze.values())), settings)
-        if bronze:
-            written = lake.write_periods(silver_frame(bronze, lookup, settings), "silver", build,
-                                         rebalance=True)
-    return LayerRun("silver", status, written)
+    return LayerRun("silver", status, build_silver(lake, lookup, build, settings))
+
+
+def build_silver(lake: Lake, lookup: DataFrame, build: list[Period], settings: RunSettings) -> dict[Period, int]:
+    """Write silver for exactly these periods from stored bronze; rows written per period."""
+    if not build:
+        return {}
+    require_source(lake, "silver", build, settings)
+    bronze = lake.read_versions("bronze", settings.start, settings.end)
+    if not bronze:
+        return {}
+    bronze = {v: df.where(in_periods(build)) for v, df in bronze.items()}
+    return lake.write_periods(silver_frame(bronze, lookup, settings), "silver", build, rebalance=True)
 
 
 def read_silver(spark: SparkSession, lake: Lake, start, end) -> DataFrame:
@@ -191,7 +204,7 @@ def validate_job(spark: SparkSession, lake: Lake, settings: RunSettings = RunSet
     marked = lake.marked_periods("silver", settings.start, settings.end)
     schemas = lake.stored_schemas("silver", [p for p in periods if marked.get(p, 0) != 0])
     absent = set(periods).difference(*(held for _, held in schemas.values()))
-    groups = [(spark.createDataFrame([], SILVER_SCHEMA), absent)] if absent else []
+    groups = [(spark.createDataFrame([], SILVER_SCHEMA), absent)] if absent or not periods else []
     for schema, held in schemas.values():
         groups.append((spark.read.schema(schema).parquet(lake.path("silver")).where(in_periods(held)), held))
     v = reduce(DataFrame.unionByName, [
@@ -202,7 +215,7 @@ def validate_job(spark: SparkSession, lake: Lake, settings: RunSettings = RunSet
         for silver, held in groups
     ])
     lake.write_periods(v, "validation", periods, mark=False)
-    stored = lake.read("validation", settings.start, settings.end, only_marked=False)
+    stored = lake.read("validation", settings.start, settings.end, only_marked=False) if periods else v
     return stored.select("year", "month", "success", "failed_checks", "rows")
 
 
@@ -220,12 +233,16 @@ GOLD_COLUMNS = [
 def gold_job(spark: SparkSession, lake: Lake, settings: RunSettings = RunSettings()) -> LayerRun:
     """Build gold for every pending period whose silver is finished; files sorted by date."""
     status, build = plan_periods(lake, "gold", settings)
-    written = {}
-    if build:
-        silver = read_silver(spark, lake, settings.start, settings.end).where(in_periods(build))
-        require_source(lake, "gold", build, stored_periods(silver), settings)
-        written = lake.write_periods(gold_frame(silver), "gold", build, sort_within=["trip_date"])
-    return LayerRun("gold", status, written)
+    return LayerRun("gold", status, build_gold(lake, build, settings))
+
+
+def build_gold(lake: Lake, build: list[Period], settings: RunSettings) -> dict[Period, int]:
+    """Write gold for exactly these periods from stored silver; rows written per period."""
+    if not build:
+        return {}
+    require_source(lake, "gold", build, settings)
+    silver = read_silver(lake.spark, lake, settings.start, settings.end).where(in_periods(build))
+    return lake.write_periods(gold_frame(silver), "gold", build, sort_within=["trip_date"])
 
 
 def read_gold(spark: SparkSession, lake: Lake, start, end) -> DataFrame:

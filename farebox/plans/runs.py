@@ -17,12 +17,13 @@ from farebox.operators import conform as C
 from farebox.operators import duplicates as D
 from farebox.operators import enrich as E
 from farebox.operators import fares as FA
+from farebox.operators import fleet as FL
 from farebox.operators import forecast as FC
 from farebox.operators import lineage as L
 from farebox.operators import metrics as M
 from farebox.operators import profiling as P
 from farebox.operators import quality as Q
-from farebox.plans import layers
+from farebox.plans import layers, upkeep
 from farebox.sources.lake import Lake, is_folder, scratch_root
 from farebox.sources.raw import read_raw_trips, read_zone_lookup, scan_period
 from farebox.functions.periods import source_file_name
@@ -115,6 +116,13 @@ def raw_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     return layers.read_gold(spark, lake, SETTINGS.start, SETTINGS.end)
 
 
+def quarantine_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver stored and split into usable and quarantined trips; the quarantined ones read back."""
+    lake, _ = _silver_lake(spark, folder)
+    upkeep.quarantine_trips(spark, lake, SETTINGS)
+    return lake.read("quarantine", SETTINGS.start, SETTINGS.end).select(*upkeep.QUARANTINE_COLUMNS)
+
+
 # -- sources and conformance --------------------------------------------------
 
 def load_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,6 +266,14 @@ def zone_hourly_rolling_demand(spark: SparkSession, folder: str) -> DataFrame:
     return M.zone_hourly_rolling_demand(deduplicated(spark, folder))
 
 
+def calendar_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    return M.calendar_daily_series(conformed(spark, folder))
+
+
+def rides_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.rides_under_way(conformed(spark, folder))
+
+
 def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
     return M.borough_flows(placed_trips(spark, folder))
 

@@ -527,3 +527,57 @@ SELECT year, month, pu_location_id, pickup_hour, trips,
               PARTITION BY year, month, pu_location_id ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS DOUBLE)
             / least(h, 24) END AS rolling_avg_trips_24h
 FROM hourly"""
+
+_NULL_REQUIRED = ("vendor_id IS NULL OR pu_location_id IS NULL OR do_location_id IS NULL "
+                  "OR tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL")
+_AS_OF = "TIMESTAMP '2026-01-01 00:00:00'"
+
+QUARANTINED_TRIPS = f"""{SILVER_WITH},
+judged AS (
+  SELECT *, list_filter([
+      CASE WHEN {_NULL_REQUIRED} THEN 'not_null' END,
+      CASE WHEN tpep_pickup_datetime > {_AS_OF} THEN 'future_pickup' END,
+      CASE WHEN tpep_dropoff_datetime > {_AS_OF} THEN 'future_dropoff' END,
+      CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'interval_order' END,
+      CASE WHEN tpep_pickup_datetime < make_timestamp(year - 1, month, 1, 0, 0, 0) THEN 'old_pickup' END],
+    lambda r: r IS NOT NULL) AS reasons
+  FROM silver)
+SELECT year, month, source_file, vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime,
+       pu_location_id, do_location_id, fare_amount, total_amount, reasons
+FROM judged WHERE len(reasons) > 0"""
+
+CALENDAR_DAILY_SERIES = f"""{DEDUP_WITH},
+trips AS (
+  SELECT * EXCLUDE (ingestion_timestamp, source_file, year, month),
+         max(CAST(year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month AS INTEGER)) AS own
+  FROM dedup WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL),
+daily AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, count(*) AS n, count(*) FILTER (WHERE own = 0) AS other,
+         sum(coalesce(total_amount, 0)) AS revenue
+  FROM trips GROUP BY 1),
+dates AS (SELECT CAST(d AS DATE) AS trip_date FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+series AS (
+  SELECT trip_date, coalesce(n, 0) AS total_trips, coalesce(other, 0) AS other_file_trips,
+         CAST(coalesce(revenue, 0) AS DECIMAL(20,2)) AS total_revenue
+  FROM dates LEFT JOIN daily USING (trip_date))
+SELECT *, avg(total_trips) OVER (ORDER BY trip_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_trips_7d
+FROM series"""
+
+# Counted by joining every hour with the rides that touch it.
+RIDES_UNDER_WAY = f"""{DEDUP_WITH},
+hours AS (
+  SELECT h AS ride_hour, h + INTERVAL 1 HOUR AS hour_end
+  FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 HOUR) t(h)),
+rides AS (
+  SELECT DISTINCT {BUSINESS_KEY} FROM dedup WHERE tpep_pickup_datetime < tpep_dropoff_datetime),
+parts AS (
+  SELECT ride_hour, greatest(tpep_pickup_datetime, ride_hour) AS p, least(tpep_dropoff_datetime, hour_end) AS d
+  FROM hours JOIN rides ON tpep_pickup_datetime < hour_end AND tpep_dropoff_datetime > ride_hour),
+moments AS (
+  SELECT ride_hour, t, sum(sum(change)) OVER (PARTITION BY ride_hour ORDER BY t) AS n
+  FROM (SELECT ride_hour, p AS t, 1 AS change FROM parts UNION ALL SELECT ride_hour, d, -1 FROM parts)
+  GROUP BY ride_hour, t),
+peaks AS (SELECT ride_hour, max(n) AS peak FROM moments GROUP BY 1),
+means AS (SELECT ride_hour, sum(date_diff('microsecond', p, d)) / 3600000000.0 AS mean FROM parts GROUP BY 1)
+SELECT ride_hour, CAST(coalesce(peak, 0) AS BIGINT) AS peak_rides, CAST(coalesce(mean, 0) AS DOUBLE) AS avg_rides
+FROM hours LEFT JOIN peaks USING (ride_hour) LEFT JOIN means USING (ride_hour)"""

@@ -10,8 +10,8 @@ Layout below a root folder (any Hadoop URI)::
 
 Writes use Spark's dynamic partition overwrite: every period present in the
 written DataFrame is replaced as a whole when the job commits (a rerun, or a
-rebuild after a stop part-way, leaves no old file of that period behind) while
-periods absent from it are left untouched.  A period's marker row is appended
+rebuild after a stop part-way, leaves no old row of that period behind) while
+periods that aren't written are left untouched.  A period's marker row is appended
 only after the write that produced it has committed, so a period without a
 marker is never considered finished.  Readers only return marked periods whose
 last marked write produced rows, which hides the leftovers of a stopped run.
@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,6 +73,11 @@ def _file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
@@ -98,6 +105,13 @@ def _exists_read(reader, path: str, spark: SparkSession):
         raise
 
 
+class Marker(NamedTuple):
+    """Rows of a marked write, where known, and when it was marked, in microseconds."""
+
+    rows: int | None
+    at: int
+
+
 class Lake:
     """Period-partitioned layers below ``root`` with a completion-marker table."""
 
@@ -125,27 +139,40 @@ class Lake:
         rows = F.col("rows").cast("long") if "rows" in markers.columns else F.lit(None).cast("long")
         markers.select(*cols, rows.alias("rows")).write.mode("append").parquet(self.markers_path)
 
-    def marked_periods(self, layer: str, start, end) -> dict[Period, int | None]:
-        """Marked periods of a layer within a range, with the rows of the latest marker.
+    def latest_markers(self, start, end) -> dict[str, dict[Period, Marker]]:
+        """The latest marker of every marked period of every layer within a range.
 
         The result is bounded by the months of the range, so it is collected.
         """
         latest = (
             self.markers()
-            .where((F.col("layer") == layer) & in_range(start, end))
-            .groupBy("year", "month")
-            .agg(F.max_by("rows", "marked_at").alias("rows"))
+            .where(in_range(start, end))
+            .groupBy("layer", "year", "month")
+            .agg(F.max_by("rows", "marked_at").alias("rows"), F.max(F.unix_micros("marked_at")).alias("at"))
         )
-        return {Period(r.year, r.month): r.rows for r in latest.collect()}
+        found: dict[str, dict[Period, Marker]] = defaultdict(dict)
+        for r in latest.collect():
+            found[r.layer][Period(r.year, r.month)] = Marker(r.rows, r.at)
+        return found
+
+    def marked_periods(self, layer: str, start, end) -> dict[Period, int | None]:
+        """Marked periods of a layer within a range, with the rows of the latest marker."""
+        return {p: m.rows for p, m in self.latest_markers(start, end)[layer].items()}
 
     def mark(self, layer: str, written: dict[Period, int]) -> None:
-        """Append one marker per committed period; call only after the write committed."""
+        """Append one marker per committed period; call only after the write committed.
+
+        A marker is always newer than those already there, whatever the clock of this machine
+        says, so that the order of markers is the order of writes.
+        """
         if not written:
             return
+        newest = self.markers().agg(F.max(F.unix_micros("marked_at"))).first()[0]
+        now = F.timestamp_micros(F.greatest(F.unix_micros(F.current_timestamp()), F.lit(newest).cast("bigint") + 1))
         rows = [(layer, p.year, p.month, int(n)) for p, n in sorted(written.items())]
         (
             self.spark.createDataFrame(rows, "layer string, year int, month int, rows bigint")
-            .select("layer", "year", "month", F.current_timestamp().alias("marked_at"), "rows")
+            .select("layer", "year", "month", now.alias("marked_at"), "rows")
             .write.mode("append")
             .parquet(self.markers_path)
         )
@@ -165,8 +192,8 @@ class Lake:
 
         Rows per period are counted by an observation in the stage that writes, after
         any shuffle, so no second pass over the input runs.  Returns ``{period: rows_written}`` for
-        every requested period (0 when it had no rows) and, with ``mark``, appends
-        their markers after the commit.
+        every requested period (0 when it had no rows, and then none are left stored) and,
+        with ``mark``, appends their markers after the commit.
 
         With ``rebalance`` the rows are first shuffled by period with adaptive
         rebalancing: each write task then holds one period, a large period is split
@@ -198,11 +225,39 @@ class Lake:
         )
         got = observation.get
         written = {p: int(got[f"rows_{p.year}_{p.month}"]) for p in periods}
+        self.clear(layer, [p for p, n in written.items() if n == 0], version)
         if mark:
             self.mark(layer, written)
         return written
 
+    def clear(self, layer: str, periods, version: str | None = None) -> None:
+        """Replace the stored rows of some periods by none; periods that aren't stored stay absent.
+
+        An overwrite by partition leaves a period alone that has no new rows.
+        """
+        for p in self.held_periods(layer, version).intersection(periods):
+            folder = f"{self.path(layer, version)}/year={p.year}/month={p.month}"
+            old = _exists_read(self.spark.read, folder, self.spark)
+            if old is not None:
+                self.spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(folder)
+
+    def clear_all(self, layer: str) -> None:
+        """Replace all rows of a layer by none, in one write."""
+        old = _exists_read(self.spark.read, self.path(layer), self.spark)
+        if old is not None:
+            none = self.spark.createDataFrame([], old.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            none.partitionBy("year", "month").parquet(self.path(layer))
+
     # -- reads -----------------------------------------------------------------
+    def held_periods(self, layer: str, version: str | None = None) -> set[Period]:
+        """The periods that have a folder, whether or not they are marked; reads no file."""
+        path = self.path(layer, version)
+        return {
+            Period(int(year.removeprefix("year=")), int(month.removeprefix("month=")))
+            for year in subfolders(self.spark, path) if year.startswith("year=")
+            for month in subfolders(self.spark, f"{path}/{year}") if month.startswith("month=")
+        }
+
     def read(
         self,
         layer: str,

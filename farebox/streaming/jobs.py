@@ -78,9 +78,11 @@ def _file_stream(
 def row_digest(rows: DataFrame) -> Column:
     """SHA-256 of a whole row: equal for equal rows, and a NULL differs from every value.
 
-    Adding 0 turns a negative zero into the zero that it equals.
+    Adding 0 turns a negative zero into the zero that it equals.  Times are written with all
+    their digits, which JSON would cut off after the milliseconds.
     """
-    values = [(F.col(n) + F.lit(0.0)).alias(n) if t == "double" else F.col(n) for n, t in rows.dtypes]
+    values = [(F.col(n) + F.lit(0.0) if t == "double" else F.col(n).cast("string") if t.startswith("timestamp") else F.col(n)).alias(n)
+              for n, t in rows.dtypes]
     return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
 
 

@@ -56,6 +56,8 @@ CASES = [
     (runs.payment_mix, S.PAYMENT_MIX, False),
     (runs.implausible_pickup_dates, S.IMPLAUSIBLE_PICKUP_DATES, False),
     (runs.zone_hourly_rolling_demand, S.ZONE_HOURLY_ROLLING_DEMAND, False),
+    (runs.calendar_daily_series, S.CALENDAR_DAILY_SERIES, False),
+    (runs.rides_under_way, S.RIDES_UNDER_WAY, False),
 ]
 
 
@@ -75,6 +77,7 @@ LAYER_CASES = [
     (runs.write_audit_count, S.SILVER_ROWS_WRITTEN, False),
     (runs.validate_job, S.SILVER_VERDICTS, False),
     (runs.gold_job, S.GOLD_DAILY, True),
+    (runs.quarantine_trips, S.QUARANTINED_TRIPS, False),
     (runs.raw_to_gold_run, S.GOLD_DAILY, True),
 ]
 
