@@ -12,6 +12,7 @@ All work is done by Spark's own expressions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -42,15 +43,19 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}", 32),
 )
 PRIVATE_KEY = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: Line breaks in a key, written out or not, and the header lines that may come before its body.
+BREAK = r"(?:\s|\\[nr])++"
+KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment|MessageID|Hash|Charset):[^\r\n\\\"]*+"
 #: A private key reaches from its first line to its last, whatever stands between: base64, header
 #: lines, written-out line breaks or quotes.  Where the last line is missing before the next key
-#: begins, the key ends with the first character that neither base64 nor a header line has.
+#: begins, the key is its header lines and long runs of base64, and a shorter run that ends them.
 KEY_BLOCK = (rf"-----BEGIN {PRIVATE_KEY}(?:"
              rf"(?:[^-]++|-(?!----(?:BEGIN|END) {PRIVATE_KEY}))*+-----END {PRIVATE_KEY}"
-             r"|(?:[A-Za-z0-9+/=\\\s]++|-(?!-)|:[^\r\n\\\"]*+)*+)")
+             rf"|(?:{BREAK}(?:{KEY_HEADER}|[A-Za-z0-9+/]{{32,}}+=*+))*+"
+             rf"(?:(?<=[A-Za-z0-9+/]{{32}}){BREAK}(?=[A-Za-z]*+[0-9+/=])[A-Za-z0-9+/]++=*+(?![^\s\\\"']))?+)")
 #: Private key blocks, signed web tokens, code-host and chat tokens, and passwords in addresses.
 MORE_RULES = (
-    Rule("pem", KEY_BLOCK, 27, version=2),
+    Rule("pem", KEY_BLOCK, 27, version=3),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 40),
     Rule("host", r"(?:gh[pousr]_|github_pat_|glpat-)[A-Za-z0-9_-]++", 24),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]++", 20),
@@ -144,9 +149,15 @@ def _findings(ledger: DataFrame, rules) -> DataFrame:
 def redact(docs: DataFrame, text_col: str = "text", rules=RULES, mark: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every secret in ``text_col`` replaced by ``mark``; no row is dropped.
 
-    Overlapping secrets are replaced as one.  Texts without secrets, nulls included, stay as
-    they are.
+    Overlapping secrets are replaced as one.  Texts that no rule matches, nulls included, stay
+    where they are; only the others are looked up by content.
     """
+    suspect = F.coalesce(reduce(Column.__or__, [F.col(text_col).rlike(r.pattern) for r in rules], F.lit(False)), F.lit(False))
+    return docs.where(~suspect).unionAll(_redact_found(docs.where(suspect), text_col, rules, mark))
+
+
+def _redact_found(docs: DataFrame, text_col: str, rules, mark: str) -> DataFrame:
+    """``redact`` for texts of which most hold a secret."""
     text, spans = F.col("text"), F.col("secret_spans")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
 
