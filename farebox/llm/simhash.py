@@ -31,6 +31,8 @@ BITS = 64
 BLOCK = 1 << 16
 # Cost of looking up one probe, in compared pairs.
 PROBE_COST = 8
+# Up to so many ids of copies are sent to every task; more are joined with the documents by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def simhash(text: bytes | None, shingle: int) -> int:
@@ -234,6 +236,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     if repeated.isEmpty():
         found = stored(prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "component_id"), "found")
         copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
+        if copies.count() <= BROADCAST_IDS:
+            copies = F.broadcast(copies)
         return docs.join(copies, id_col, "left_anti").select(*docs.columns)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fingerprint"))
     first = rows.where("id IS NOT NULL").join(groups, "fingerprint").where("id = component_id").dropDuplicates(["id", "root"])
