@@ -189,10 +189,9 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     Documents that ``fails_basics`` rejects anyway teach nothing and are left out.
     """
     sample = labelled_sample(docs, labels, label_col, most, id_col, text_col)
-    stats = F.col("stats")
-    rows = (sample.select("id", "label", statistics("text").alias("stats")).where(~fails_basics(stats))
-            .select("id", "label", *[stats[c].alias(c) for c in RATIOS]).toPandas().sort_values("id", kind="stable"))
-    shuffled = rows.sample(frac=1, random_state=7)
+    # Filtered here, as Spark would compute the statistics once more for a filter, in Python workers of their own.
+    rows = sample.select("id", "label", statistics("text").alias("stats")).select("id", "label", "stats.*").toPandas()
+    shuffled = rows[~fails_basics(rows)].sort_values("id", kind="stable").sample(frac=1, random_state=7)
     return learn_rules({c: shuffled[c].to_numpy() for c in RATIOS}, shuffled["label"].to_numpy() == 0)
 
 
