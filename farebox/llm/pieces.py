@@ -157,6 +157,13 @@ class Codec:
     def word_library(self) -> sentencepiece.SentencePieceProcessor:
         return self.model.library(normalized=True)
 
+    def close(self) -> None:
+        """Free the model and all that was remembered; nothing works afterwards.
+
+        A Python worker may keep a finished task's functions, and with them the codec, through later tasks.
+        """
+        vars(self).clear()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         return [ids for ids, _ in self.encode_verified(texts)]
@@ -234,6 +241,7 @@ def encode(text: Column | str, model: PieceModel, cached_words: int = CACHED_WOR
                 yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
                                                  ["ids", "round_trip", "verified"], mask=empty.slice(at, len(block)))
                 at += len(block)
+        codec.close()
 
     return run(text)
 
