@@ -123,6 +123,13 @@ def quarantine_trips(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("quarantine", SETTINGS.start, SETTINGS.end).select(*upkeep.QUARANTINE_COLUMNS)
 
 
+def distinct_trips_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct trips of every range of months, from one stored summary per month."""
+    lake, _ = _silver_lake(spark, folder)
+    upkeep.summarize_trips(lake, SETTINGS)
+    return upkeep.distinct_trips(lake, SETTINGS)
+
+
 # -- sources and conformance --------------------------------------------------
 
 def load_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:

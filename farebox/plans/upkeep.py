@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.periods import Period, in_periods, month_list
+from farebox.functions.periods import Period, in_periods, month_list, parse_period, period_index
 from farebox.operators.conform import conform_lookup
 from farebox.operators.enrich import enrich_zones
 from farebox.operators.quality import with_reasons
@@ -17,7 +17,7 @@ from farebox.plans import layers
 from farebox.plans.layers import LayerRun, RunSettings
 from farebox.sources.lake import Lake
 from farebox.sources.landing import read_landed_trips
-from farebox.trips import CANONICAL_COLUMNS, DROPOFF, PERIOD_COLUMNS, PICKUP, SILVER_COLUMNS
+from farebox.trips import BUSINESS_KEY, CANONICAL_COLUMNS, DROPOFF, PERIOD_COLUMNS, PICKUP, SILVER_COLUMNS
 
 QUARANTINE_COLUMNS = [
     *PERIOD_COLUMNS, "source_file", "vendor_id", PICKUP, DROPOFF, "pu_location_id", "do_location_id",
@@ -161,3 +161,40 @@ def quarantine_trips(spark: SparkSession, lake: Lake, settings: RunSettings = Ru
     rows = [(p.year, p.month, markers["clean"][p].rows + q.rows, markers["clean"][p].rows, q.rows)
             for p, q in sorted(markers["quarantine"].items())]
     return spark.createDataFrame(rows, "year int, month int, silver_rows bigint, clean_rows bigint, quarantined_rows bigint")
+
+
+# -- distinct trips over any range ----------------------------------------------
+
+def summarize_trips(lake: Lake, settings: RunSettings = RunSettings(), log2_size: int = 14) -> dict[Period, int]:
+    """Store a summary of the distinct trips of every silver period that has none, or a newer silver.
+
+    A summary is a HyperLogLog sketch of the business keys, of at most ``2 ** log2_size`` bytes
+    whatever the number of trips; its error is about ``1 / 2 ** (log2_size / 2)``.
+    """
+    stale = to_build(plan_refresh(lake, "summaries", "silver", settings))
+    if not stale:
+        return {}
+    trips = layers.read_silver(lake.spark, lake, settings.start, settings.end).where(in_periods(stale))
+    # Hashes pass over NULLs, so where they stand is hashed as well.
+    key = F.xxhash64(*BUSINESS_KEY, *[F.isnull(c) for c in BUSINESS_KEY])
+    summaries = trips.groupBy(*PERIOD_COLUMNS).agg(F.hll_sketch_agg(key, log2_size).alias("keys"))
+    return lake.write_periods(summaries, "summaries", stale)
+
+
+def distinct_trips(lake: Lake, settings: RunSettings = RunSettings()) -> DataFrame:
+    """The estimated distinct trips of every range of months within the settings, from stored summaries alone.
+
+    A trip that several months hold counts once.  Ranges without trips have 0.
+    """
+    first, last = (parse_period(p).index for p in (settings.start, settings.end))
+    months = lake.spark.range(first, max(first, last + 1)).select(F.col("id").cast("int").alias("start"))
+    ranges = months.select("start", F.explode(F.sequence("start", F.lit(last))).alias("end"))
+    stored = lake.read("summaries", settings.start, settings.end, schema="keys binary, year int, month int")
+    # Each summary is merged twice: the estimate of a merged sketch doesn't depend on the order of its rows.
+    held = stored.select(period_index().alias("index"), F.explode(F.array("keys", "keys")).alias("keys"))
+    merged = (ranges.select("start", "end", F.explode(F.sequence("start", "end")).alias("index")).join(held, "index")
+              .groupBy("start", "end").agg(F.hll_sketch_estimate(F.hll_union_agg("keys")).cast("double").alias("n")))
+    bounds = {"start_year": F.col("start") / 12, "start_month": F.col("start") % 12 + 1,
+              "end_year": F.col("end") / 12, "end_month": F.col("end") % 12 + 1}
+    return ranges.join(merged, ["start", "end"], "left").select(
+        *[c.cast("int").alias(name) for name, c in bounds.items()], F.coalesce("n", F.lit(0.0)).alias("estimated_trips"))

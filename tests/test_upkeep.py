@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.functions.periods import Period
+from farebox.functions.periods import Period, period_index
 from farebox.operators import fleet, metrics
 from farebox.plans import layers, runs, upkeep
 from farebox.plans.layers import RunSettings
 from farebox.sources.landing import landed_file
 from farebox.streaming.jobs import row_digest
+from farebox.trips import BUSINESS_KEY
 from test_layers import files
 
 SETTINGS = RunSettings(start=(2024, 1), end=(2024, 3))
@@ -115,6 +116,24 @@ def test_quarantined_and_clean_trips_add_up(spark, lake):
     assert sorted(stored) == sorted(f for x in ("clean", "quarantine") for f in spark.read.parquet(lake.path(x)).inputFiles())
 
 
+def test_summaries_estimate_distinct_trips_of_every_range(spark, odd_rows):
+    found = runs.distinct_trips_any_range(spark, odd_rows).collect()
+    trips = runs.conformed(spark, odd_rows).select(*BUSINESS_KEY, period_index().alias("index")).distinct().collect()
+    assert len(found) == len(set(found)) == 36 * 37 // 2
+    for r in found[::7]:
+        start, end = r.start_year * 12 + r.start_month - 1, r.end_year * 12 + r.end_month - 1
+        exact = len({t[:-1] for t in trips if start <= t[-1] <= end})
+        assert abs(r.estimated_trips - exact) <= 0.05 * exact
+
+
+def test_summaries_of_known_months_are_kept(spark, lake):
+    assert set(upkeep.summarize_trips(lake, SETTINGS)) == set(MONTHS) and not upkeep.summarize_trips(lake, SETTINGS)
+    first = upkeep.distinct_trips(lake, SETTINGS).collect()
+    lake.write_periods(layers.read_silver(spark, lake, *MONTHS[:2]).repartition(5).checkpoint(), "silver", MONTHS[:1])
+    assert set(upkeep.summarize_trips(lake, SETTINGS)) == set(MONTHS[:1])
+    assert sorted(upkeep.distinct_trips(lake, SETTINGS).collect()) == sorted(first)
+
+
 def test_an_empty_range_gives_empty_results(spark, sf_small):
     lake, none = runs.new_lake(spark), RunSettings(start=(2024, 2), end=(2024, 1))
     layers.raw_to_gold_run(spark, runs.raw_trips(spark, sf_small), runs.zone_lookup(spark, sf_small), lake, none)
