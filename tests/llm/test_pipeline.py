@@ -13,3 +13,12 @@ def test_every_stage_takes_effect(spark, sf_small):
     assert groups.select("component_id").distinct().count() == kept.count()
     assert secret_scan.scan(kept).where(F.size("secret_spans") > 0).isEmpty()
     assert kept.where(F.length("text") != F.col("n_chars")).isEmpty()
+
+
+def test_odd_and_empty_documents_pass_every_stage(spark, sf_small, odd_documents):
+    for docs in (odd_documents, odd_documents.limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
+            after = stage(spark, docs, sf_small)
+            assert set(docs.columns) <= set(after.columns) and after.count() <= docs.count(), name
+            if name != "quality rules":
+                assert after.count() > 0 or docs.isEmpty(), name
