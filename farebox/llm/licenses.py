@@ -1,11 +1,15 @@
 """Licence notices found by matching template markup.
 
 A template is a notice's wording with two kinds of markup, as licence lists publish them:
-``<<beginOptional>>...<<endOptional>>`` may be missing, and ``<<var>>`` stands for one to
-twelve words of any kind, such as a holder's name.  Each template compiles into an automaton
-over words, and a text carries the licence if the automaton reaches its end somewhere in it:
-every word outside the markup must be there, in order, and nothing else may stand between.
-Case, punctuation and line breaks don't matter.
+``<<beginOptional>>...<<endOptional>>`` may be missing, and ``<<var>>`` stands for one or more
+words of any kind, such as a holder's name.  Each template compiles into an automaton over
+words, and a text carries the licence if the automaton reaches its end somewhere in it: every
+word outside the markup must be there, in order, and nothing else may stand between.  Case,
+punctuation and line breaks don't matter.
+
+Licences that are short enough to be copied into a file have a template of their whole text,
+conditions and disclaimer included, so that a text with altered conditions has no such label.
+The sentences by which a file names its licence have templates of their own.
 
 Plain phrases are looked up besides, as weaker signs.
 """
@@ -28,16 +32,41 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Licence labels and the templates of their notices.
+BSD_START = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. <<beginOptional>>2.<<endOptional>> Redistributions in binary form must
+reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+materials provided with the distribution.
+"""
+BSD_NAMES = """
+<<beginOptional>>3.<<endOptional>> Neither the name of <<var>> nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY <<var>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var>> BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+#: Licence labels and the templates of their texts and notices.
 TEMPLATES = {
     "mit": [
         "under the <<beginOptional>>terms of the<<endOptional>> MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of <<var>> (the \"Software\"), to deal "
-        "in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
-        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
-        "to do so, subject to the following conditions: The above copyright notice and this permission notice "
-        "<<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or substantial "
-        "portions of the Software.",
+        """
+Permission is hereby granted, free of charge, to any person obtaining a copy of <<var>> (the "Software"), to deal in the
+Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to
+the following conditions: The above copyright notice and this permission notice <<beginOptional>>(including the next
+paragraph)<<endOptional>> shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED
+"AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE
+USE OR OTHER DEALINGS IN THE SOFTWARE.
+""",
     ],
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -61,18 +90,28 @@ TEMPLATES = {
         "Creative Commons Attribution-NonCommercial 4.0 <<beginOptional>>International<<endOptional>> "
         "<<beginOptional>>Public<<endOptional>> License",
     ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+    "bsd-2-clause": [
+        "under the <<beginOptional>>terms of the<<endOptional>> BSD 2-Clause License",
+        BSD_START + BSD_DISCLAIMER,
+    ],
+    "bsd-3-clause": [
+        "under the <<beginOptional>>terms of the<<endOptional>> BSD 3-Clause License",
+        BSD_START + BSD_NAMES + BSD_DISCLAIMER,
     ],
     "isc": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "under the <<beginOptional>>terms of the<<endOptional>> ISC License",
+        """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND
+<<var>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.
+IN NO EVENT SHALL <<var>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER
+RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT
+OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+""",
     ],
 }
 
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var)>>")
-MAX_VARIABLE_WORDS = 12
 
 RESULT = ("struct<n_words:bigint,places:array<struct<label:string,word:bigint>>,"
           "matches:array<struct<label:string,start:bigint,end:bigint>>>")
@@ -113,15 +152,11 @@ class Automaton:
             elif piece == "endOptional":
                 out.skips[opened.pop()].add(at)
             else:
-                first, states = at, []
-                for _ in range(MAX_VARIABLE_WORDS):
-                    new = out._add()
-                    out.by_any[at] = at = new
-                    states.append(new)
-                if first == 0 or not states:
+                if at == 0:
                     raise ValueError("a template can't begin with replaceable words")
-                for state in states[:-1]:
-                    out.skips[state].add(at)
+                inside, at, before = out._add(), out._add(), at
+                out.by_any[before] = out.by_any[inside] = inside
+                out.skips[inside].add(at)
         out.anchor = b" " + b" ".join(max([*runs, run], key=len)) + b" "
         out.end = at
         return out
@@ -134,28 +169,30 @@ class Automaton:
                 todo.append(state)
         return out
 
-    def match(self, words: list[bytes], start: int) -> int | None:
-        """The end of the shortest match that begins with word ``start``."""
-        states = self._reach({0})
-        for i in range(start, len(words)):
-            word = words[i]
-            moved = {self.by_word[s][word] for s in states if word in self.by_word[s]}
-            moved |= {self.by_any[s] for s in states if self.by_any[s] is not None}
-            if not moved:
-                return None
-            states = self._reach(moved)
-            if self.end in states:
-                return i + 1
-        return None
-
     def find_all(self, words: list[bytes]) -> list[tuple[int, int]]:
-        """Matches from left to right without overlap."""
-        firsts = {word for s in self._reach({0}) for word in self.by_word[s]}
-        out, free = [], 0
+        """Matches from left to right without overlap, in one pass over the words.
+
+        Of the matches that end first, the shortest counts.  Each state remembers the latest
+        start that reached it, so the work per word is bounded by the template.
+        """
+        begin = self._reach({0})
+        firsts = {word for s in begin for word in self.by_word[s]}
+        out, starts = [], {}
         for i, word in enumerate(words):
-            if i >= free and word in firsts and (end := self.match(words, i)):
-                out.append((i, end))
-                free = end
+            if word in firsts:
+                starts.update(dict.fromkeys(begin, i))
+            elif not starts:
+                continue
+            moved: dict[int, int] = {}
+            for state, start in starts.items():
+                for new in (self.by_word[state].get(word), self.by_any[state]):
+                    if new is not None:
+                        for reached in self._reach({new}):
+                            moved[reached] = max(start, moved.get(reached, -1))
+            starts = moved
+            if self.end in starts:
+                out.append((starts[self.end], i + 1))
+                starts = {}
         return out
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -31,6 +32,51 @@ def test_notices_and_phrases_in_documents(spark, odd_documents):
     assert all(not r.licenses.matches for r in licenses.scan(odd_documents).collect())
 
 
+def test_variable_parts_have_any_length():
+    template = "Copyright <<var>> may be used <<beginOptional>>freely and<<endOptional>> without limits"
+    names = " ".join(f"holder{i}" for i in range(500))
+    assert found(template, f"copyright {names} may be used without limits") == [(0, 506)]
+    # The nearest beginning counts, and a broken ending does not hide a later right one.
+    assert found(template, "copyright a b copyright c may be used within limits d may be used without limits") == [(3, 16)]
+    assert found(template, 2 * "copyright c may be used without limits ") == [(0, 7), (7, 14)]
+
+
+def plain_matches(template, words):
+    """Every part of ``words`` that the template allows, by a regular expression over whole words."""
+    parts = re.split(r"<<(\w+)>>", template)
+    marks = {"beginOptional": "(?:", "endOptional": ")?", "var": r"(?:\S+ )+"}
+    rule = "".join(marks[p] if i % 2 else "".join(f"{w} " for w in p.split()) for i, p in enumerate(parts))
+    return {(a, b) for a in range(len(words)) for b in range(a + 1, len(words) + 1) if re.fullmatch(rule, "".join(f"{w} " for w in words[a:b]))}
+
+
+@pytest.mark.parametrize("template", [
+    "a <<var>> b", "a b <<beginOptional>>c<<endOptional>> a", "a <<beginOptional>>b <<var>><<endOptional>> c", "<<beginOptional>>a<<endOptional>> b <<var>> c a",
+])
+def test_matches_equal_a_search_of_every_part(template):
+    pick = random.Random(5)
+    for _ in range(300):
+        words = pick.choices("abcd", k=pick.randrange(12))
+        wanted, free, allowed = [], 0, plain_matches(template, words)
+        while ends := [(b, -a) for a, b in allowed if a >= free]:
+            free, start = min(ends)
+            wanted.append((-start, free))
+        assert found(template, " ".join(words)) == wanted
+
+
+def test_altered_conditions_have_no_label():
+    def labels(text):
+        words = split_words(text.encode())
+        return {label for label, several in licenses.TEMPLATES.items() for t in several if Automaton.compile(t).find_all(words)}
+
+    filled = {label: re.sub("<<(begin|end)Optional>>", "", several[-1]).replace("<<var>>", "Ann Example and others") for label, several in licenses.TEMPLATES.items()}
+    for label in ("mit", "isc", "bsd-2-clause", "bsd-3-clause"):
+        assert labels(f"Copyright Ann Example. {filled[label]} More text.") == {label}
+        assert labels(filled[label].replace("above copyright notice", "copyright notice")) == set()
+    with_fee = filled["bsd-2-clause"].replace("with the distribution.", "with the distribution. You pay us a fee for each copy.")
+    assert with_fee != filled["bsd-2-clause"] and labels(with_fee) == set()
+    assert labels(licenses.BSD_START) == set()
+
+
 def plain_distance(a, b):
     row = [0] * (len(b) + 1)
     for i, x in enumerate(a, 1):
