@@ -1,7 +1,8 @@
 """Shards of nearly equal bytes whose documents have similar metadata.
 
 A k-d tree over the metadata splits the documents at weighted medians, each time along the
-dimension in which they are spread widest, until the leaves have the wanted size.  Documents
+dimension in which they are spread widest, until the leaves have the wanted size.  The spread
+is the deviation of the node's bytes from their mean, so a single outlier doesn't widen it.  Documents
 with equal texts are weighed and placed together, so copies meet in one shard.
 
 A text whose copies weigh much of a shard would upset the medians.  Such texts are placed
@@ -9,13 +10,13 @@ first, largest first, each where most room is left, and the tree divides the res
 that remains.  Only copies that fit into no shard are spread over several.
 
 Medians are found by counting bytes over ranges of keys, then over ranges of the range that
-holds the median.  The driver sees a few thousand sums at a time, whatever the corpus.
+holds the median.  The driver sees one row for each node of a level, whatever the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from heapq import heapify, heapreplace
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,29 +30,42 @@ HEAVY = 1 / 256
 #: How far a median may miss, as a part of a shard.
 TOLERANCE = 1 / 2000
 STEP_BITS, KEY_BITS, SCALE = 12, 62, 30
+LAST_KEY = (1 << 63) - 1
 ROWS_PER_BLOCK, LEAST_BLOCKS = 100_000, 64
 CONTENT = ["text_hash", "text_crc32"]
 
 
 @dataclass
-class Node:
-    """Shards ``first`` to ``last`` (excluded); once split, keys up to ``border`` go to ``low``."""
+class Tree:
+    """A binary tree over shards, level by level: node ``i`` of a level has the children ``2i`` and ``2i + 1``.
 
-    first: int
-    last: int
-    dimension: int = 0
-    border: int = 0
-    low: Node | None = None
-    high: Node | None = None
+    A level gives each node's dimension and border; keys up to the border go to the first child.
+    ``parts`` are the shards (first, last excluded) that the nodes below the last level share.
+    """
+
+    parts: list[tuple[int, int]]
+    levels: list[tuple[list[int], list[int]]] = field(default_factory=list)
+
+    def node(self) -> Column:
+        """The number of the node below the last level that a row with ``keys`` belongs to."""
+        at = F.lit(0)
+        if self.levels:
+            dimensions, borders = (F.array(*[F.array(*map(F.lit, level[k])) for level in self.levels]) for k in (0, 1))
+            at = F.aggregate(F.sequence(F.lit(0), F.lit(len(self.levels) - 1)), at, lambda node, level: 2 * node + F.when(
+                F.get("keys", F.get(F.get(dimensions, level), node)) > F.get(F.get(borders, level), node), 1).otherwise(0))
+        return at
 
-    def place(self, leaf: Callable[[Node], Column]) -> Column:
-        """What ``leaf`` says of the leaf that a row belongs to."""
-        if self.low is None:
-            return leaf(self)
-        return F.when(F.col(f"key{self.dimension}") <= self.border, self.low.place(leaf)).otherwise(self.high.place(leaf))
+    def shard(self) -> Column:
+        return F.get(F.array(*[F.lit(first) for first, _ in self.parts]), self.node())
 
-    def leaves(self) -> list[Node]:
-        return [self] if self.low is None else self.low.leaves() + self.high.leaves()
+    def split(self, dimensions: list[int], borders: list[int]) -> None:
+        self.levels.append((dimensions, borders))
+        self.parts = [half for first, last in self.parts for half in ((first, middle(first, last)), (middle(first, last), last))]
+
+
+def middle(first: int, last: int) -> int:
+    """Where a node's shards are divided; a single shard goes to the first child."""
+    return (first + last + 1) // 2
 
 
 def describe(docs: DataFrame, dimensions: list[str], id_col: str, text_col: str) -> DataFrame:
@@ -76,7 +90,7 @@ def describe(docs: DataFrame, dimensions: list[str], id_col: str, text_col: str)
 
 
 def weigh(sized: DataFrame, n: int) -> DataFrame:
-    """Bytes and copies of every distinct text, with one sortable key per dimension.
+    """Bytes and copies of every distinct text, with ``keys``, a sortable one per dimension.
 
     A key holds the coordinate, scaled to the corpus, above bits of the text's hash that
     put equal coordinates in some order.
@@ -88,8 +102,8 @@ def weigh(sized: DataFrame, n: int) -> DataFrame:
     for i in range(n):
         low, high = ends[2 * i] or 0.0, ends[2 * i + 1] or 0.0
         scaled = (F.col(f"at{i}") - low) / ((high - low) or 1.0) * float((1 << SCALE) - 1)
-        keys.append((F.shiftleft(scaled.cast("bigint"), 32) + F.shiftrightunsigned("text_hash", 32)).alias(f"key{i}"))
-    return groups.select(*CONTENT, "bytes", "copies", *keys)
+        keys.append((F.shiftleft(scaled.cast("bigint"), 32) + F.shiftrightunsigned("text_hash", 32)))
+    return groups.select(*CONTENT, "bytes", "copies", F.array(*keys).alias("keys"))
 
 
 def place_heavy(heavy: list, room: list[float]) -> tuple[list, list]:
@@ -99,73 +113,76 @@ def place_heavy(heavy: list, room: list[float]) -> tuple[list, list]:
     the pieces of those that don't.
     """
     whole, pieces = [], []
+    free = [(-left, shard) for shard, left in enumerate(room)]
+    heapify(free)
+
+    def take(size: float) -> int:
+        shard = free[0][1]
+        room[shard] -= size
+        heapreplace(free, (-room[shard], shard))
+        return shard
+
     for row in sorted(heavy, key=lambda r: (-r.bytes, r.text_hash)):
-        shard = max(range(len(room)), key=room.__getitem__)
-        if row.bytes <= room[shard] * (1 + TOLERANCE):
-            room[shard] -= row.bytes
-            whole.append((row.text_hash, row.text_crc32, shard))
+        if row.bytes <= -free[0][0] * (1 + TOLERANCE):
+            whole.append((row.text_hash, row.text_crc32, take(row.bytes)))
             continue
         size, at = row.bytes / row.copies, 0
         while at < row.copies:
-            shard = max(range(len(room)), key=room.__getitem__)
-            count = min(row.copies - at, max(1, round(room[shard] / size)))
-            room[shard] -= count * size
-            pieces.append((row.text_hash, row.text_crc32, shard, at, at + count - 1))
+            count = min(row.copies - at, max(1, round(-free[0][0] / size)))
+            pieces.append((row.text_hash, row.text_crc32, take(count * size), at, at + count - 1))
             at += count
     return whole, pieces
 
 
-def grow_tree(texts: DataFrame, room: list[float], n: int) -> Node:
+def deviation(dimension: int) -> Column:
+    """The weighted deviation of a group's coordinates, as a part of the corpus's range."""
+    at, weight = F.shiftright(F.get("keys", F.lit(dimension)), 32) / float(1 << SCALE), F.col("bytes")
+    mean = F.sum(at * weight) / F.sum(weight)
+    return F.round(F.sqrt(F.greatest(F.sum(at * at * weight) / F.sum(weight) - mean * mean, F.lit(0.0))), 6)
+
+
+def grow_tree(texts: DataFrame, room: list[float], n: int) -> Tree:
     """Split at weighted medians along the widest dimension until each leaf is one shard."""
-    root = Node(0, len(room))
+    tree = Tree([(0, len(room))])
     tolerance = TOLERANCE * max(sum(room) / len(room), 1)
-    for _ in range(ceil(log2(len(room))) if len(room) > 1 else 0):
-        leaves = [leaf for leaf in root.leaves() if leaf.last - leaf.first > 1]
-        number = {id(leaf): i for i, leaf in enumerate(leaves)}
-        at = texts.withColumn("leaf", root.place(lambda leaf: F.lit(number.get(id(leaf), -1)))).where("leaf >= 0")
-        width = [F.max(f"key{i}") - F.min(f"key{i}") for i in range(n)]
-        facts = {r[0]: r for r in at.groupBy("leaf").agg(F.sum("bytes"), *width).collect()}
-        for i, leaf in enumerate(leaves):
-            row = facts.get(i)
-            leaf.dimension = max(range(n), key=lambda d: row[2 + d]) if row else 0
+    for _ in range(ceil(log2(len(room)))):
+        at = texts.withColumn("node", tree.node())
+        spread = F.array(*map(deviation, range(n)))
+        widest = F.array_position(spread, F.array_max(spread)) - 1
+        facts = {r.node: r for r in at.groupBy("node").agg(F.sum("bytes").alias("bytes"), widest.cast("int").alias("widest")).collect()}
+        dimensions = [facts[i].widest if i in facts else 0 for i in range(len(tree.parts))]
         wanted = []
-        for i, leaf in enumerate(leaves):
-            middle = (leaf.first + leaf.last) // 2
-            share = sum(room[leaf.first : middle]) / (sum(room[leaf.first : leaf.last]) or 1)
-            wanted.append(share * (facts[i][1] if i in facts else 0))
-        key = root.place(lambda leaf: F.col(f"key{leaf.dimension}"))
-        borders = _weighted_medians(at.select("leaf", "bytes", key.alias("key")), wanted, tolerance)
-        for leaf, border in zip(leaves, borders):
-            middle = (leaf.first + leaf.last) // 2
-            leaf.border, leaf.low, leaf.high = border, Node(leaf.first, middle), Node(middle, leaf.last)
-    return root
+        for i, (first, last) in enumerate(tree.parts):
+            share = sum(room[first : middle(first, last)]) / (sum(room[first:last]) or 1)
+            wanted.append(share * (facts[i].bytes if i in facts else 0))
+        key = F.get("keys", F.get(F.array(*map(F.lit, dimensions)), F.col("node")))
+        borders = _weighted_medians(at.select("node", "bytes", key.alias("key")), wanted, tolerance)
+        for i, (first, last) in enumerate(tree.parts):
+            if last - first <= 1:
+                borders[i] = LAST_KEY
+        tree.split(dimensions, borders)
+    return tree
 
 
 def _weighted_medians(rows: DataFrame, wanted: list[float], tolerance: float) -> list[int]:
-    """For each leaf, the key up to which its rows have the wanted bytes."""
-    prefix, below, borders = {i: 0 for i in range(len(wanted))}, dict(enumerate(wanted)), [-1] * len(wanted)
+    """For each node, the key up to which its rows have the wanted bytes."""
+    start, below, borders = [0] * len(wanted), list(wanted), [LAST_KEY] * len(wanted)
+    given = lambda values: F.get(F.array(*map(F.lit, values)), F.col("node"))
     for shift in range(KEY_BITS - STEP_BITS, -1, -STEP_BITS):
-        if not prefix:
-            break
-        inside = F.lit(False)
-        for leaf, start in prefix.items():
-            inside = inside | ((F.col("leaf") == leaf) & (F.shiftright("key", shift + STEP_BITS) == start))
-        sums = (rows.where(inside).groupBy("leaf", F.shiftright("key", shift).alias("part")).agg(F.sum("bytes").alias("bytes"))
-                .orderBy("leaf", "part").collect())
-        for leaf in list(prefix):
-            left = below[leaf]
-            for r in (r for r in sums if r.leaf == leaf):
-                if left < r.bytes:
-                    if min(left, r.bytes - left) <= tolerance or shift < STEP_BITS:
-                        borders[leaf] = ((r.part + (2 * left > r.bytes)) << shift) - 1
-                        del prefix[leaf]
-                    else:
-                        prefix[leaf], below[leaf] = r.part, left
-                    break
-                left -= r.bytes
+        inside = rows.where(F.shiftright("key", shift + STEP_BITS) == given(start))
+        sums = inside.groupBy("node", F.shiftright("key", shift).alias("part")).agg(F.sum("bytes").alias("bytes"))
+        earlier = Window.partitionBy("node").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        left = given(below) - F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
+        found = (sums.withColumn("left", left).where("left < bytes").groupBy("node")
+                 .agg(F.min(F.struct("part", "left", "bytes")).alias("at")).select("node", "at.*").collect())
+        start = [-1] * len(wanted)
+        for r in found:
+            if min(r.left, r.bytes - r.left) <= tolerance or shift < STEP_BITS:
+                borders[r.node] = ((r.part + (2 * r.left > r.bytes)) << shift) - 1
             else:
-                borders[leaf] = (1 << 63) - 1
-                del prefix[leaf]
+                start[r.node], below[r.node] = r.part, r.left
+        if max(start) < 0:
+            break
     return borders
 
 
@@ -206,7 +223,7 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int | None = N
     light = texts.where(F.col("bytes") <= HEAVY * target)
     tree = grow_tree(light, room, n)
     spark, place = docs.sparkSession, "text_hash bigint, text_crc32 bigint, shard int"
-    by_text = stored(light.select(*CONTENT, tree.place(lambda leaf: F.lit(leaf.first)).alias("shard"))
+    by_text = stored(light.select(*CONTENT, tree.shard().alias("shard"))
                      .unionByName(spark.createDataFrame(whole, place)), "places")
     columns = ["id", "size", "text_crc32", "text_hash", "shard"]
     placed = sized.join(by_text, CONTENT).select(*columns)

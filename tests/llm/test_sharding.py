@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm import sharding
@@ -43,3 +44,19 @@ def test_written_shards_hold_their_documents(spark, tmp_path):
     sharding.write_shards(docs, placed, str(tmp_path / "shards"), rows_per_file=10)
     back = spark.read.parquet(str(tmp_path / "shards"))
     assert back.select("doc_id", "shard", "slot").exceptAll(placed.select("doc_id", "shard", "slot")).isEmpty() and back.count() == 100
+
+
+def test_an_outlier_does_not_make_a_dimension_wide(spark):
+    # ``narrow`` is 0 but for one row; ``wide`` is spread evenly.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.lpad(F.col("id").cast("string"), 5, "0")).alias("text"),
+                                    F.when(F.col("id") == 7, 1e9).otherwise(0.0).alias("narrow"), F.pmod(F.col("id") * 7, F.lit(4000)).alias("wide"))
+    placed = sharding.assign_shards(docs, ["narrow", "wide"], shards=4).join(docs, "doc_id")
+    ends = placed.groupBy("shard").agg(F.min("wide").alias("low"), F.max("wide").alias("high")).orderBy("low").collect()
+    assert len(ends) == 4 and all(a.high < b.low for a, b in zip(ends, ends[1:]))
+
+
+@pytest.mark.parametrize("shards", [1, 5, 2000])
+def test_any_number_of_shards(spark, shards):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lpad(F.col("id").cast("string"), 20, "x").alias("text"), (F.col("id") % 100).alias("group"))
+    found = sizes(sharding.assign_shards(docs, ["doc_id", "group"], shards=shards))
+    assert len(found) == shards and max(found.values()) <= 1.4 * min(found.values())
