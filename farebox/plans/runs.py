@@ -442,4 +442,11 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ST.latest_snapshot(spark, f"{root}/quality")
 
 
+def stream_reversal_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges and their reversals found while the raw files stream in."""
+    root = scratch_root(spark, "stream-pairs")
+    ST.stream_reversal_pairs(spark, _raw_sources(spark, folder), f"{root}/pairs", f"{root}/_checkpoint", DEFAULT_LOAD_TIME)
+    return ST.found_pairs(spark, f"{root}/pairs")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "in_range")]

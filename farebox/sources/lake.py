@@ -112,6 +112,13 @@ class Marker(NamedTuple):
     at: int
 
 
+class FolderSize(NamedTuple):
+    """How many files a folder holds, and their bytes."""
+
+    files: int
+    bytes: int
+
+
 class Lake:
     """Period-partitioned layers below ``root`` with a completion-marker table."""
 
@@ -258,6 +265,15 @@ class Lake:
             for month in subfolders(self.spark, f"{path}/{year}") if month.startswith("month=")
         }
 
+    def folder_sizes(self, layer: str, periods) -> dict[Period, FolderSize]:
+        """Files and bytes of those of the given periods that have a folder; reads no file."""
+        found = {}
+        for p in self.held_periods(layer).intersection(periods):
+            fs, folder = _file_system(self.spark, f"{self.path(layer)}/year={p.year}/month={p.month}")
+            size = fs.getContentSummary(folder)
+            found[p] = FolderSize(size.getFileCount(), size.getLength())
+        return found
+
     def read(
         self,
         layer: str,

@@ -15,6 +15,8 @@
   complete, small result table as a new snapshot ``epoch=<batch id>``; replaying
   a batch after a failure rewrites the same snapshot, and readers take the
   newest one.  No row is dropped as late: there is no watermark.
+* Reversal pairs: one streaming aggregation that keeps a few numbers per business key,
+  however many rows carry it, and reports the keys that became a pair or ceased to be one.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from farebox.operators.enrich import enrich_zones
 from farebox.operators.lineage import stamp_lineage
 from farebox.operators.metrics import daily_metrics
 from farebox.operators.quality import quality_counts
-from farebox.trips import DEFAULT_AS_OF, PERIOD_COLUMNS, SILVER_COLUMNS
+from farebox.sources.lake import path_exists
+from farebox.trips import BUSINESS_KEY, DEFAULT_AS_OF, PERIOD_COLUMNS, REVERSAL_AMOUNTS, SILVER_COLUMNS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -186,3 +189,75 @@ def stream_quality_counts(
     """Keep per-period row and fault counts up to date as silver files arrive."""
     silver = _file_stream(spark, silver_path, files_per_batch)
     _snapshots(quality_counts(silver, as_of), out_path, checkpoint)
+
+
+# -- reversal pairs -------------------------------------------------------------
+
+def distinct_rows(words: list[str]) -> tuple[Column, Column]:
+    """Whether a group has two or more distinct rows, and whether it has exactly two.
+
+    ``words`` are columns with independent hashes of the row.  Least, greatest, AND and OR of a
+    hash don't change when a row comes again.  They tell two rows from more: any third hash
+    would have to agree with both others in every bit that those share.
+    """
+    several, two = F.lit(False), F.lit(True)
+    for w in words:
+        low, high = F.min(w), F.max(w)
+        several = several | (low < high)
+        two = two & (F.bit_and(w) == low.bitwiseAND(high)) & (F.bit_or(w) == low.bitwiseOR(high))
+    return several, several & two
+
+
+def pair_changes(rows: DataFrame) -> DataFrame:
+    """Per period and business key with several distinct rows: whether they are a charge and its reversal.
+
+    Every aggregate is of fixed size and ignores repeated rows, so exact repeats count once
+    without a state of their own.
+    """
+    digest = F.hex(row_digest(rows))
+    words = {f"_w{i}": F.conv(F.substring(digest, 1 + 15 * i, 15), 16, 10).cast("bigint") for i in range(2)}
+    several, two = distinct_rows(list(words))
+    cancels, charged = F.lit(True), F.lit(False)
+    for a in REVERSAL_AMOUNTS:
+        low, high, missing = F.min(a), F.max(a), F.max(F.isnull(a))
+        cancels = cancels & (low.isNull() | (~missing & (low + high == 0)))
+        charged = charged | F.coalesce((low != 0) | (high != 0), F.lit(False))
+    return (
+        rows.withColumns(words).groupBy(*PERIOD_COLUMNS, *BUSINESS_KEY)
+        .agg(several.alias("several"), (two & cancels & charged).alias("is_pair"),
+             F.max(F.abs("total_amount")).cast("decimal(10,2)").alias("abs_total_amount"))
+        .where("several").drop("several")
+    )
+
+
+def stream_reversal_pairs(
+    spark: SparkSession, raw_sources: dict[str, tuple[str, str | None]], out_path: str, checkpoint: str, load_time,
+    files_per_batch: int | None = FILES_PER_BATCH, schemas: dict[str, T.StructType] | None = None,
+) -> None:
+    """Find charges and their reversals among arriving raw trips, however far apart the two rows come.
+
+    ``raw_sources`` is as in ``stream_bronze``; ``schemas`` gives the schema of versions without
+    files yet.  Each micro-batch writes what changed to ``epoch=<batch id>``: new pairs, and
+    keys that a further row made no pair.  Read the result with ``found_pairs``.
+    """
+    _use_rocksdb(spark)
+    schemas = schemas or {}
+    rows = None
+    for version, (path, pattern) in raw_sources.items():
+        trips = conform_schema(_file_stream(spark, path, files_per_batch, pattern, schemas.get(version)), load_time)
+        rows = trips if rows is None else rows.unionByName(trips)
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/epoch={batch_id}")
+
+    _run(pair_changes(rows).writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint))
+
+
+def found_pairs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The pairs that hold after all changes written so far; ``None`` before the first batch."""
+    if not path_exists(spark, path):
+        return None
+    key = [*PERIOD_COLUMNS, *BUSINESS_KEY]
+    last = F.max(F.struct("epoch", "is_pair", "abs_total_amount")).alias("last")
+    return (spark.read.parquet(path).groupBy(*key).agg(last).where("last.is_pair")
+            .select(*key, F.col("last.abs_total_amount").alias("abs_total_amount")))

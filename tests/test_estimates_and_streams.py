@@ -193,3 +193,34 @@ def test_stream_bronze_rerun_adds_nothing(spark, sf_small):
     for v, df in raw.items():
         stored = spark.read.schema(ST.bronze_schema(df.schema)).parquet(f"{root}/bronze/{v}")
         assert stored.count() == spark.read.parquet(f"{root}/landing/{v}").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_reversal_pairs_end_equal_to_batch(spark, data_root, folder):
+    """Reversals arrive after a restart, and a period's rows are delivered twice."""
+    raw = runs.raw_trips(spark, str(data_root / folder))
+    root = scratch_root(spark, "pairs-test")
+    sources = {v: (f"{root}/landing/{v}", None) for v in RAW_TABLES}
+    schemas = {v: df.schema for v, df in raw.items()}
+    for late in (True, False):
+        for v, df in raw.items():
+            part = df.where((F.coalesce("total_amount", F.lit(0.0)) < 0) == late)
+            part.unionAll(df.where("month = 4")).repartition(2).write.mode("append").parquet(f"{root}/landing/{v}")
+        ST.stream_reversal_pairs(spark, sources, f"{root}/pairs", f"{root}/_ckpt", "2026-01-01 00:00:00", files_per_batch=1, schemas=schemas)
+    got, expected = ST.found_pairs(spark, f"{root}/pairs"), runs.reversal_pairs(spark, str(data_root / folder))
+    assert expected.count() > 0 and got.count() == expected.count() and got.exceptAll(expected).isEmpty()
+
+
+def test_a_third_row_withdraws_a_streamed_pair(spark, sf_small):
+    raw = runs.raw_trips(spark, sf_small)["2024"]
+    root = scratch_root(spark, "third-row")
+    trip = raw.where("total_amount > 0 AND mta_tax > 0").limit(1).collect()
+    first = spark.createDataFrame(trip, raw.schema)
+    turned = ["mta_tax", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee"]
+    second = first.withColumns({c: -F.col(c) for c in turned})
+    found = []
+    for rows in (first, second, first, first.withColumn("tip_amount", F.lit(77.0)), second):
+        rows.write.mode("append").parquet(f"{root}/landing")
+        ST.stream_reversal_pairs(spark, {"2024": (f"{root}/landing", None)}, f"{root}/pairs", f"{root}/_ckpt", "2026-01-01 00:00:00")
+        found.append(ST.found_pairs(spark, f"{root}/pairs").count())
+    assert found == [0, 1, 1, 0, 0]
