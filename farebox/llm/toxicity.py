@@ -48,8 +48,11 @@ FEATURES = (
 )
 
 
-def learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """Terms of toxic texts and their evidence; a term ending in ``*`` stands for a word's beginning."""
+def learn_lexicon(sample: DataFrame, most_terms: int = MAX_TERMS) -> dict[str, float]:
+    """Terms of toxic texts and their evidence; a term ending in ``*`` stands for a word's beginning.
+
+    The ``most_terms`` terms with the most evidence over all their texts are taken.
+    """
     totals = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1.0, 0), totals.get(0.0, 0)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
@@ -59,7 +62,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
             .groupBy("term").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")))
     evidence = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("all") - F.col("toxic") + 0.5) / (clean + 1))
     chosen = (seen.where(F.col("toxic") >= 3).withColumn("evidence", evidence).where(F.col("evidence") >= WEAK)
-              .orderBy(F.desc(F.col("evidence") * F.col("toxic")), "term").limit(MAX_TERMS))
+              .orderBy(F.desc(F.col("evidence") * F.col("toxic")), "term").limit(most_terms))
     return {r.term: r.evidence for r in chosen.collect()}
 
 
@@ -85,7 +88,7 @@ class Describer:
             word = bare.lower()
             evidence, hidden = self.evidence(word), 0.0
             disguised = not bare.isalpha() and any(c.isalpha() for c in bare) and not bare.replace("'", "").isalpha()
-            if disguised and len(word) < 40:
+            if disguised:
                 hidden = self.evidence(word.translate(DISGUISES))
             stretched = len(word) > 3 and re.search(r"([^\W\d])\1\1", word) is not None
             found = (max(evidence, hidden), word in SECOND_PERSON, len(bare) > 1 and bare.isupper(), disguised,
@@ -184,15 +187,16 @@ def _with_margin(trees: GBTClassificationModel, df: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-        where: Column | None = None, most: int = MAX_LABELLED, rounds: int = 20, depth: int = 4) -> ToxicityModel:
-    """Fit lexicon, trees and calibration on at most ``most`` labelled documents.
+        where: Column | None = None, most: int = MAX_LABELLED, rounds: int = 20, depth: int = 4,
+        most_terms: int = MAX_TERMS) -> ToxicityModel:
+    """Fit a lexicon of at most ``most_terms`` terms, trees and calibration on at most ``most`` labelled documents.
 
     ``where`` limits the labels to learn from.  Of the sample, four tenths teach the lexicon,
     four tenths the trees, and two tenths the calibration.
     """
     sample = labelled_sample(docs, labels, label_col, most, id_col, text_col, where)
     share = F.pmod(F.xxhash64("id", F.lit("share")), F.lit(10))
-    lexicon = learn_lexicon(sample.where(share < 4))
+    lexicon = learn_lexicon(sample.where(share < 4), most_terms)
     rows = stored(sample.where(share >= 4).select("label", (share >= 8).alias("late"), text_features("text", lexicon).alias("values")),
                   "features").select("label", "late", array_to_vector("values").alias("_features"))
     counts = {(r.late, r.label): r["count"] for r in rows.groupBy("late", "label").count().collect()}
@@ -202,6 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     grower = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_prediction", maxIter=rounds,
                            maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=7)
     trees = grower.setProbabilityCol("_probability").setRawPredictionCol("_raw").fit(rows.where(~F.col("late")))
-    late = _with_margin(trees, rows.where("late"))
-    calibration = IsotonicRegression(featuresCol="_margin", labelCol="label", predictionCol="_calibrated").fit(late)
+    # The regression puts equal margins into one task, so they go there as one weighted row.
+    late = _with_margin(trees, rows.where("late")).groupBy("_margin").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    calibration = IsotonicRegression(featuresCol="_margin", labelCol="label", weightCol="weight", predictionCol="_calibrated").fit(late)
     return ToxicityModel(0.0, lexicon, trees, calibration)
