@@ -1,4 +1,4 @@
-"""Rides under way at once, from the moments at which rides begin and end.
+"""Rides under way at once, and waits for the next ride, from the moments at which rides begin and end.
 
 Every ride adds one at its pickup and takes one off at its dropoff.  Changes are first added up per
 moment, in two phases, so that what follows grows with the length of the range and not with the
@@ -56,3 +56,42 @@ def rides_under_way(trips: DataFrame, start: str = "2023-01-01 00:00:00", end: s
     return running.groupBy("ride_hour").agg(
         F.max("rides").alias("peak_rides"),
         ((at_first * HOUR + F.sum(F.col("change") * left)) / F.lit(float(HOUR))).alias("avg_rides"))
+
+
+def next_pickup_wait(
+    trips: DataFrame, start: str = "2023-01-01 00:00:00", end: str = "2026-01-01 00:00:00", soon: int = 15
+) -> DataFrame:
+    """Per zone and hour of day of a dropoff there: how long after it the next pickup in the zone follows.
+
+    A ride is a distinct business key; rides without a time, or with a dropoff before their pickup,
+    don't count at all, and neither do moments outside the range.  The next pickup is strictly
+    later than the dropoff, however long after, and several dropoffs may share it.
+    ``within_{soon}_minutes`` counts waits of at most that long.
+
+    Moments of a zone are searched day by day, so the busiest zone is spread over many tasks.
+    What a day's last dropoffs wait for is the first pickup of any later day.
+    """
+    begin, stop = wall_clock_literal(start), wall_clock_literal(end)
+    rides = trips.where(F.col(PICKUP) <= F.col(DROPOFF)).select(*BUSINESS_KEY).distinct()
+    moments = rides.select(F.explode(F.array(
+        F.struct(F.col("pu_location_id").alias("location_id"), F.col(PICKUP).alias("moment"), F.col(PICKUP).alias("pickup"), F.lit(0).alias("dropoff")),
+        F.struct(F.col("do_location_id").alias("location_id"), F.col(DROPOFF).alias("moment"), F.lit(None).cast("timestamp_ntz").alias("pickup"), F.lit(1).alias("dropoff")),
+    )).alias("m")).select("m.*").where((F.col("moment") >= begin) & (F.col("moment") < stop) & F.col("location_id").isNotNull())
+    day = F.to_date("moment").alias("day")
+    moments = moments.groupBy("location_id", day, "moment").agg(F.max("pickup").alias("pickup"), F.sum("dropoff").alias("dropoffs"))
+
+    later = lambda order, *keys: Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    per_day = moments.groupBy("location_id", "day").agg(F.min("pickup").alias("first_pickup"))
+    carried = per_day.select("location_id", "day", F.min("first_pickup").over(later("day", "location_id")).alias("on_later_day"))
+
+    same_day = F.min("pickup").over(later("moment", "location_id", "day"))
+    waits = moments.withColumn("same_day", same_day).where("dropoffs > 0").join(carried, ["location_id", "day"]).select(
+        "location_id", F.hour("moment").alias("dropoff_hour"), "dropoffs",
+        F.timestamp_diff("MICROSECOND", F.col("moment"), F.coalesce("same_day", "on_later_day")).alias("wait"))
+    followed = F.sum(F.when(F.col("wait").isNotNull(), F.col("dropoffs")))
+    count = lambda which: F.coalesce(F.sum(F.when(which, F.col("dropoffs"))), F.lit(0))
+    minute = HOUR // 60
+    return waits.groupBy("location_id", "dropoff_hour").agg(
+        F.sum("dropoffs").alias("dropoffs"), count(F.col("wait").isNull()).alias("without_next"),
+        count(F.col("wait") <= soon * minute).alias(f"within_{soon}_minutes"),
+        (F.sum(F.col("wait") / minute * F.col("dropoffs")) / followed).alias("avg_wait_minutes"))

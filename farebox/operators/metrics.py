@@ -124,6 +124,34 @@ def calendar_daily_series(
     )
 
 
+def missing_trip_days(
+    trips: DataFrame, start: str = "2023-01-01", end: str = "2025-12-31", weeks: int = 4, ts: str = PICKUP
+) -> DataFrame:
+    """One row per vendor and date, from its first date with trips to ``end``: trips and the usual number.
+
+    ``usual_trips`` is the median of the same weekday in up to ``weeks`` weeks before and after;
+    a day with less than half of it is ``suspicious``.  Trips count on their true day, and once
+    when several files hold them.  Days without trips count as 0.  The windows see one row per
+    vendor and date, whatever the number of trips.
+    """
+    date, last = F.to_date(ts), F.lit(end).cast("date")
+    daily = (
+        trips.where(date.between(F.lit(start).cast("date"), last)).select(*CONTENT_COLUMNS).distinct()
+        .groupBy("vendor_id", date.alias("trip_date")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_date = Window.partitionBy("vendor_id").orderBy("trip_date")
+    # Each date with trips is followed by the dates without any up to the next one.
+    following = F.coalesce(F.lead("trip_date").over(by_date), F.date_add(last, 1))
+    series = daily.withColumn("_days", F.datediff(following, "trip_date")).select(
+        "vendor_id", "n", "trip_date", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)).alias("_after"),
+    ).select("vendor_id", F.date_add("trip_date", F.col("_after")).alias("trip_date"), F.when(F.col("_after") == 0, F.col("n")).otherwise(0).alias("trips"))
+    same_weekday = [move("trips", 7 * w).over(by_date) for w in range(1, weeks + 1) for move in (F.lag, F.lead)]
+    near = series.withColumn("_near", F.array_sort(F.array_compact(F.array(*same_weekday))))
+    middle = [F.get("_near", F.floor((F.size("_near") - odd) / 2).cast("int")) for odd in (0, 1)]
+    return near.withColumn("usual_trips", (middle[0] + middle[1]) / 2).select(
+        "vendor_id", "trip_date", "trips", "usual_trips", F.coalesce(F.col("trips") < F.col("usual_trips") / 2, F.lit(False)).alias("suspicious"))
+
+
 def hourly_demand_by_zone(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
     """Per period, pickup zone and hour of day: trips and revenue of in-period trips.
 

@@ -23,6 +23,8 @@ from farebox.operators import lineage as L
 from farebox.operators import metrics as M
 from farebox.operators import profiling as P
 from farebox.operators import quality as Q
+from farebox.operators import quotes as QU
+from farebox.operators import settlement as SE
 from farebox.plans import layers, upkeep
 from farebox.sources.lake import Lake, is_folder, scratch_root
 from farebox.sources.raw import read_raw_trips, read_zone_lookup, scan_period
@@ -281,6 +283,27 @@ def rides_under_way(spark: SparkSession, folder: str) -> DataFrame:
     return FL.rides_under_way(conformed(spark, folder))
 
 
+def next_pickup_wait(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.next_pickup_wait(conformed(spark, folder))
+
+
+def missing_trip_days(spark: SparkSession, folder: str) -> DataFrame:
+    return M.missing_trip_days(conformed(spark, folder))
+
+
+def settle_fees(spark: SparkSession, folder: str) -> DataFrame:
+    return SE.settle_fees(conformed(spark, folder))
+
+
+def quote_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Fares quoted for the rides of 2025 and later, from a stored table learned from all earlier ones."""
+    trips, learned = deduplicated(spark, folder), f"{scratch_root(spark, 'fares')}/usual_fares"
+    QU.learn_fares(trips.where("year <= 2024")).write.parquet(learned)
+    known_before = ["tpep_pickup_datetime", "passenger_count", "trip_distance", "rate_code_id", "pu_location_id", "do_location_id"]
+    rides = trips.where("year > 2024").select(*PERIOD_COLUMNS, *known_before, "fare_amount")
+    return QU.quote_fares(rides, spark.read.schema(QU.FARE_TABLE).parquet(learned))
+
+
 def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
     return M.borough_flows(placed_trips(spark, folder))
 

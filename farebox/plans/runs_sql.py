@@ -581,3 +581,55 @@ peaks AS (SELECT ride_hour, max(n) AS peak FROM moments GROUP BY 1),
 means AS (SELECT ride_hour, sum(date_diff('microsecond', p, d)) / 3600000000.0 AS mean FROM parts GROUP BY 1)
 SELECT ride_hour, CAST(coalesce(peak, 0) AS BIGINT) AS peak_rides, CAST(coalesce(mean, 0) AS DOUBLE) AS avg_rides
 FROM hours LEFT JOIN peaks USING (ride_hour) LEFT JOIN means USING (ride_hour)"""
+
+# Every dropoff joined to the first later pickup in its zone.
+NEXT_PICKUP_WAIT = f"""{DEDUP_WITH},
+rides AS (
+  SELECT DISTINCT {BUSINESS_KEY} FROM dedup WHERE tpep_pickup_datetime <= tpep_dropoff_datetime),
+pickups AS (
+  SELECT DISTINCT pu_location_id AS location_id, tpep_pickup_datetime AS p FROM rides
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_pickup_datetime < TIMESTAMP '2026-01-01'),
+dropoffs AS (
+  SELECT do_location_id AS location_id, tpep_dropoff_datetime AS d FROM rides
+  WHERE tpep_dropoff_datetime >= TIMESTAMP '2023-01-01' AND tpep_dropoff_datetime < TIMESTAMP '2026-01-01'
+    AND do_location_id IS NOT NULL),
+waits AS (
+  SELECT d.location_id, d.d, date_diff('microsecond', d.d, p.p) / 60000000.0 AS wait
+  FROM dropoffs d ASOF LEFT JOIN pickups p ON d.location_id = p.location_id AND d.d < p.p)
+SELECT location_id, CAST(hour(d) AS INTEGER) AS dropoff_hour, count(*) AS dropoffs,
+       count(*) FILTER (WHERE wait IS NULL) AS without_next,
+       count(*) FILTER (WHERE wait <= 15) AS within_15_minutes, avg(wait) AS avg_wait_minutes
+FROM waits GROUP BY ALL"""
+
+# Each date compared by a join with the same weekday of the weeks around it.
+MISSING_TRIP_DAYS = f"""{DEDUP_WITH},
+trips AS (SELECT DISTINCT * EXCLUDE (ingestion_timestamp, source_file, year, month) FROM dedup),
+daily AS (
+  SELECT vendor_id, CAST(tpep_pickup_datetime AS DATE) AS trip_date, count(*) AS n FROM trips
+  WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2025-12-31' GROUP BY ALL),
+series AS (
+  SELECT v.vendor_id, CAST(t.d AS DATE) AS trip_date, coalesce(n, 0) AS trips
+  FROM (SELECT vendor_id, min(trip_date) AS first FROM daily GROUP BY 1) v
+  JOIN range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d) ON t.d >= v.first
+  LEFT JOIN daily ON daily.vendor_id IS NOT DISTINCT FROM v.vendor_id AND daily.trip_date = t.d),
+usual AS (
+  SELECT s.vendor_id, s.trip_date, any_value(s.trips) AS trips, CAST(median(o.trips) AS DOUBLE) AS usual_trips
+  FROM series s LEFT JOIN series o ON o.vendor_id IS NOT DISTINCT FROM s.vendor_id
+    AND abs(date_diff('day', s.trip_date, o.trip_date)) IN (7, 14, 21, 28)
+  GROUP BY 1, 2)
+SELECT *, coalesce(trips < usual_trips / 2, false) AS suspicious FROM usual"""
+
+SETTLED_FEES = f"""{DEDUP_WITH},
+trips AS (
+  SELECT * EXCLUDE (ingestion_timestamp, source_file, year, month), min(year * 12 + month) AS delivered
+  FROM dedup GROUP BY ALL),
+fees AS (
+  SELECT vendor_id, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS trip_month, fee, amount,
+         delivered <= year(tpep_pickup_datetime) * 12 + month(tpep_pickup_datetime) AS on_time
+  FROM (UNPIVOT trips ON mta_tax, improvement_surcharge, congestion_surcharge, airport_fee, cbd_congestion_fee
+        INTO NAME fee VALUE amount)
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_pickup_datetime < TIMESTAMP '2026-01-01')
+SELECT vendor_id, trip_month, fee, CAST(coalesce(sum(amount) FILTER (WHERE on_time), 0) AS DECIMAL(20,2)) AS at_close,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT on_time), 0) AS DECIMAL(20,2)) AS later_change,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS due
+FROM fees GROUP BY ALL"""

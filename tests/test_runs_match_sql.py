@@ -58,6 +58,9 @@ CASES = [
     (runs.zone_hourly_rolling_demand, S.ZONE_HOURLY_ROLLING_DEMAND, False),
     (runs.calendar_daily_series, S.CALENDAR_DAILY_SERIES, False),
     (runs.rides_under_way, S.RIDES_UNDER_WAY, False),
+    (runs.next_pickup_wait, S.NEXT_PICKUP_WAIT, False),
+    (runs.missing_trip_days, S.MISSING_TRIP_DAYS, False),
+    (runs.settle_fees, S.SETTLED_FEES, False),
 ]
 
 
