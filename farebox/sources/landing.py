@@ -22,6 +22,11 @@ def landed_file(folder: str, period: Period) -> str:
     return f"{folder.rstrip('/')}/{SOURCE_FILE_FORMAT % (*period, *period)}"
 
 
+def landed_periods(spark: SparkSession, folder: str, periods) -> list[Period]:
+    """Those of the given periods that have a landed file, in order."""
+    return [p for p in sorted(set(periods)) if path_exists(spark, landed_file(folder, p))]
+
+
 def version_name(schema: T.StructType) -> str:
     """A name that files with the same columns, types and order share, in this run and later ones."""
     return f"columns-{sha256(schema.simpleString().encode()).hexdigest()[:12]}"
@@ -36,10 +41,8 @@ def read_landed_trips(spark: SparkSession, folder: str, periods) -> dict[str, Da
     """
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
     faults = []
-    for period in sorted(set(periods)):
+    for period in landed_periods(spark, folder, periods):
         path = landed_file(folder, period)
-        if not path_exists(spark, path):
-            continue
         stored = spark.read.parquet(path).schema
         schema = T.StructType([f for f in stored if f.name not in PERIOD_COLUMNS])
         if lacking := lacking_columns(schema.names):
