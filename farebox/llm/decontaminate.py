@@ -3,17 +3,19 @@
 A leaked passage may have lost, gained or changed a few words.  Comparing every document with
 every passage is out of the question, so candidates come from hashing:
 
-1. Windows as long as the shortest passage are laid over each document, a fraction of their
-   length apart, and at every word over the passages themselves.
+1. Passages are put into classes of similar length.  For each class, windows of about the passages'
+   length are laid over each document, a fraction of their length apart, and at every word over the
+   passages themselves.
 2. The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks through a window: at each
    step it writes down the current word and, by a random function of step and word, stays or
    moves on.  Few edits change few places of the written sequence, so edit distance becomes
    Hamming distance.
-3. A few random places of the sequence form a key.  Equal keys make a candidate.  Enough
-   repetitions with other walks and places reach the wanted recall, which is measured on
-   edited copies of the passages.
-4. Where they don't reach it, as with long passages only, the search is exact instead: a passage
-   with k edits holds one of k + 1 pieces unchanged, so every piece is looked up.
+3. A few random places of the sequence form a key.  Equal keys make a candidate.  Long windows
+   hold many edits, after each of which the walks may drift apart, so the places are drawn from the
+   first steps, and the walk stops there.  Enough repetitions with other walks and places reach the
+   wanted recall, which is measured for each class on edited copies of its passages.
+4. Where they don't reach it, the search is exact instead: a passage with k edits holds one of
+   k + 1 pieces unchanged, so every piece is looked up.
 
 Every candidate is then verified: the exact edit distance in words between the passage and the
 best-matching part of the document must leave the wanted similarity.
@@ -39,7 +41,11 @@ MIN_SIMILARITY = 0.8
 RECALL = 0.95
 MAX_REPETITIONS = 40
 PLACES = 6
-#: Passages are searched for in blocks of about this many bytes, which every task holds.
+#: Places are drawn from so many first steps of a walk.
+REACH = 24
+#: Edited copies on which the recall of a class is measured.
+TRIALS = 500
+#: Passages are searched for in blocks of about this many bytes.  Every task holds one with its keys, which take up to ten times as much.
 BLOCK_BYTES = 4 << 20
 #: Shorter passages are looked up by their pieces, or word for word if they may have no edit.
 MIN_WINDOW = 8
@@ -108,45 +114,97 @@ def equal_keys(table: Table, keys: np.ndarray) -> Iterator[tuple[int, int, int]]
 
 
 @dataclass
-class PassageIndex:
-    """Keys of a block of passages, and the walks that make them."""
+class Windows:
+    """Windows of one size for passages of similar length, the walks through them, and the passages' keys."""
 
-    passages: list[list[bytes]]
-    similarity: float = MIN_SIMILARITY
-    window: int = 0
-    stride: int = 1
+    size: int
+    stride: int
     steps: list[np.ndarray] = field(default_factory=list)
     places: list[np.ndarray] = field(default_factory=list)
     tables: list[Table] = field(default_factory=list)
+
+    @classmethod
+    def within(cls, words: int) -> Windows:
+        """Windows of three quarters of so many words; at least two of them lie whole in any passage that long."""
+        return cls(words - words // 4, max(1, words // 8))
+
+    def add(self, passages: dict[int, np.ndarray], rng: np.random.Generator) -> None:
+        """Draw one more walk and its places, and store the key of every window of the passages."""
+        walk = min(self.size, REACH)  # at most a word a step, so it stays within the window
+        self.steps.append(rng.integers(1 << 31, size=walk, dtype=np.uint32) * np.uint32(2) + np.uint32(1))
+        self.places.append(np.isin(np.arange(walk), rng.choice(walk, PLACES, replace=False)))
+        lengths = np.fromiter(map(len, passages.values()), np.int64, len(passages))
+        items = np.repeat(np.fromiter(passages, np.int32, len(passages)), lengths)
+        offsets = np.arange(len(items)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        whole = np.flatnonzero(offsets + self.size <= np.repeat(lengths, lengths))
+        keys = self.keys(np.concatenate(list(passages.values())), 1, len(self.steps) - 1)
+        self.tables.append(key_table([(keys[whole], items[whole], offsets[whole].astype(np.int32))]))
+
+    def keys(self, codes: np.ndarray, stride: int, repetition: int) -> np.ndarray:
+        """The key of every window, ``stride`` words apart."""
+        if len(codes) < self.size:
+            return np.zeros(0, np.uint64)
+        starts = np.arange(0, len(codes) - self.size + 1, stride)
+        return np.concatenate([self._walk(codes, starts[i : i + STRIP], repetition) for i in range(0, len(starts), STRIP)])
+
+    def _walk(self, codes: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
+        at, keys = starts.copy(), np.zeros(len(starts), np.uint64)
+        for step, kept in zip(self.steps[repetition], self.places[repetition]):
+            word = codes[at]
+            if kept:
+                keys = (keys ^ word) * np.uint64(0x9E3779B97F4A7C15)
+                keys ^= keys >> np.uint64(29)
+            at += (word * step) >> np.uint32(31)
+        return keys * np.uint64(0xBF58476D1CE4E5B9)
+
+    def candidates(self, codes: np.ndarray, repetition: int) -> Iterator[tuple[int, int, int]]:
+        """Windows with the key of a passage's window: word, passage, and word of the passage."""
+        for window, item, offset in equal_keys(self.tables[repetition], self.keys(codes, self.stride, repetition)):
+            yield window * self.stride, item, offset
+
+
+def length_classes(lengths: dict[int, int]) -> list[list[int]]:
+    """Passages grouped by their number of words, none a third longer than the shortest of its class."""
+    classes: list[list[int]] = []
+    for item in sorted(lengths, key=lengths.get):
+        if not classes or 3 * lengths[item] >= 4 * lengths[classes[-1][0]]:
+            classes.append([])
+        classes[-1].append(item)
+    return classes
+
+
+@dataclass
+class PassageIndex:
+    """A block of passages, with the keys by which they are searched for."""
+
+    passages: list[list[bytes]]
+    similarity: float = MIN_SIMILARITY
+    windows: list[Windows] = field(default_factory=list)
     pieces: dict[int, Table] = field(default_factory=dict)
 
     @classmethod
     def build(cls, passages: list[list[bytes]], similarity: float = MIN_SIMILARITY, recall: float = RECALL, seed: int = 11) -> PassageIndex:
-        """Add repetitions until edited copies of the passages are found with the wanted recall.
+        """Add repetitions for each class of lengths until edited copies are found with the wanted recall.
 
         If ``MAX_REPETITIONS`` don't reach it, pieces of the passages take their place.  Passages
         too short for a window but long enough for an edit are always searched for by pieces.
         """
-        out = cls(passages, similarity)
-        long = [i for i, p in enumerate(passages) if len(p) >= MIN_WINDOW]
+        out, rng = cls(passages, similarity), np.random.default_rng(seed)
         by_piece = [i for i, p in enumerate(passages) if len(p) < MIN_WINDOW and out.allowed(len(p))]
-        if not long:
-            out._add_pieces(by_piece)
-            return out
-        least = min(len(passages[i]) for i in long)
-        out.stride = max(1, least // 4)
-        out.window = least - out.stride + 1  # so that a passage of that size holds a whole window
-        rng = np.random.default_rng(seed)
-        trials = [out._trial(i, rng) for i in rng.choice(long, 200)]
-        missed = np.ones(len(trials), bool)
-        while len(out.tables) < MAX_REPETITIONS and missed.mean() > 1 - recall:
-            out._add(rng)
-            for t in np.flatnonzero(missed):
-                item, codes = trials[t]
-                missed[t] = not any(i == item for _, i, _ in out.candidates(codes, len(out.tables) - 1))
-        if missed.mean() > 1 - recall:
-            out.tables.clear()
-            by_piece += long
+        for items in length_classes({i: len(p) for i, p in enumerate(passages) if len(p) >= MIN_WINDOW}):
+            windows = Windows.within(len(passages[items[0]]))
+            codes = {i: word_codes(passages[i]) for i in items}
+            trials = [(i, out._trial(codes[i], windows.stride, rng)) for i in rng.choice(items, TRIALS)]
+            missed = np.ones(TRIALS, bool)
+            while len(windows.tables) < MAX_REPETITIONS and missed.mean() > 1 - recall:
+                windows.add(codes, rng)
+                for t in np.flatnonzero(missed):
+                    item, text = trials[t]
+                    missed[t] = not any(i == item for _, i, _ in windows.candidates(text, len(windows.tables) - 1))
+            if missed.mean() > 1 - recall:
+                by_piece += items
+            else:
+                out.windows.append(windows)
         out._add_pieces(by_piece)
         return out
 
@@ -165,60 +223,21 @@ class PassageIndex:
                 found.setdefault(b - a, []).append((run_keys(codes[a:b], b - a), [item], [a]))
         self.pieces = {length: key_table(some) for length, some in found.items()}
 
-    def _trial(self, item: int, rng: np.random.Generator) -> tuple[int, np.ndarray]:
+    def _trial(self, passage: np.ndarray, stride: int, rng: np.random.Generator) -> np.ndarray:
         """A passage with as many random edits as the similarity allows, between other words."""
-        codes = list(word_codes(self.passages[item]))
+        codes = list(passage)
         for _ in range(self.allowed(len(codes))):
             at, kind = int(rng.integers(len(codes))), int(rng.integers(3))
             codes[at : at + (kind != 0)] = [] if kind == 1 else [np.uint32(rng.integers(1 << 32))]
-        around = rng.integers(1 << 32, size=(2, self.window + int(rng.integers(self.stride))), dtype=np.uint32)
-        return item, np.concatenate([around[0], np.array(codes, np.uint32), around[1]])
-
-    def _add(self, rng: np.random.Generator) -> None:
-        walk = 2 * self.window
-        self.steps.append(rng.integers(1 << 31, size=walk, dtype=np.uint32) * np.uint32(2) + np.uint32(1))
-        self.places.append(np.isin(np.arange(walk), rng.choice(walk, min(PLACES, walk), replace=False)))
-        found = []
-        for item, passage in enumerate(self.passages):
-            if len(passage) >= MIN_WINDOW:
-                keys = self.keys(word_codes(passage), 1, len(self.steps) - 1)
-                found.append((keys, np.full(len(keys), item), np.arange(len(keys))))
-        self.tables.append(key_table(found))
-
-    def keys(self, codes: np.ndarray, stride: int, repetition: int) -> np.ndarray:
-        """The key of every window, ``stride`` words apart."""
-        if len(codes) < self.window:
-            return np.zeros(0, np.uint64)
-        windows = np.lib.stride_tricks.sliding_window_view(codes, self.window)[::stride]
-        return np.concatenate([self._walk(windows[i : i + STRIP], repetition) for i in range(0, len(windows), STRIP)])
-
-    def _walk(self, windows: np.ndarray, repetition: int) -> np.ndarray:
-        width = self.window + 1
-        cells = np.zeros((len(windows), width), np.uint32)  # a last empty cell ends each walk
-        cells[:, :-1] = windows
-        cells = cells.ravel()
-        at = np.arange(0, len(cells), width, dtype=np.int64)
-        end, keys = at + self.window, np.zeros(len(windows), np.uint64)
-        for step, kept in zip(self.steps[repetition], self.places[repetition]):
-            word = cells[at]
-            if kept:
-                keys = (keys ^ word) * np.uint64(0x9E3779B97F4A7C15)
-                keys ^= keys >> np.uint64(29)
-            at += (word * step) >> np.uint32(31)
-            np.minimum(at, end, out=at)
-        return keys * np.uint64(0xBF58476D1CE4E5B9)
-
-    def candidates(self, codes: np.ndarray, repetition: int) -> Iterator[tuple[int, int, int]]:
-        """Windows with the key of a passage's window: word, passage, and word of the passage."""
-        for window, item, offset in equal_keys(self.tables[repetition], self.keys(codes, self.stride, repetition)):
-            yield window * self.stride, item, offset
+        before, after = (rng.integers(1 << 32, size=n, dtype=np.uint32) for n in (len(passage) + int(rng.integers(stride)), len(passage)))
+        return np.concatenate([before, np.array(codes, np.uint32), after])
 
     def search(self, texts: list[list[bytes]]) -> list[list[dict]]:
         """The leaks in each text: the best match of every passage that is similar enough."""
         ends = list(accumulate(map(len, texts)))
         codes = word_codes([w for t in texts for w in t])
         near = set()
-        hits = [self.candidates(codes, repetition) for repetition in range(len(self.tables))]
+        hits = [windows.candidates(codes, repetition) for windows in self.windows for repetition in range(len(windows.tables))]
         hits += [equal_keys(table, run_keys(codes, length)) for length, table in self.pieces.items()]
         for word, item, offset in chain.from_iterable(hits):
             text = bisect_right(ends, word)

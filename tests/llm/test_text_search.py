@@ -118,13 +118,17 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark, sf_mid):
     assert hits >= 0.93 * tries
 
 
-def test_edited_copies_of_long_passages_are_found():
-    rng = random.Random(5)
-    items = [[b"w%d" % rng.randrange(3000) for _ in range(100)] for _ in range(40)]
+@pytest.mark.parametrize("length", [10, 20, 50, 100, 300])
+def test_embedding_finds_edited_copies_of_any_length(length):
+    rng = random.Random(length)
+    items = [[b"w%d" % rng.randrange(3000) for _ in range(rng.randint(length, length * 3 // 2))] for _ in range(400)]
     index = PassageIndex.build(items)
-    leaks = [[w.encode() for w in edited([w.decode() for w in item], 20, rng)] for item in items]
-    found = index.search([[b"before"] * 30 + leak + [b"after"] * 30 for leak in leaks])
-    assert sum(any(x["item"] == i for x in leaks) for i, leaks in enumerate(found)) >= 0.95 * len(items)
+    assert index.windows and not index.pieces
+    size = sum(part.nbytes for windows in index.windows for table in windows.tables for part in table[:3])
+    assert size < 10 * sum(len(word) + 1 for item in items for word in item)
+    leaks = [[w.encode() for w in edited([w.decode() for w in item], len(item) // 5, rng)] for item in items]
+    found = index.search([[b"before"] * rng.randrange(40) + leak + [b"after"] * 30 for leak in leaks])
+    assert sum(any(x["item"] == i for x in leaks) for i, leaks in enumerate(found)) >= 0.93 * len(items)
 
 
 def test_few_long_passages_among_short_ones_are_found():
