@@ -33,12 +33,13 @@ def one_row_per_zone(lookup: DataFrame) -> DataFrame:
     return lookup.groupBy("location_id").agg(names).select("location_id", "_names.*")
 
 
+def fits_broadcast(lookup: DataFrame, max_broadcast_rows: int | None) -> bool:
+    """Whether the lookup is known to have at most so many rows; without a limit nothing is counted."""
+    return max_broadcast_rows is not None and lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+
+
 def _dimension(lookup: DataFrame, max_broadcast_rows: int | None) -> DataFrame:
-    if max_broadcast_rows is None:
-        return lookup
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return F.broadcast(lookup)
-    return lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_broadcast_rows) else lookup
 
 
 def join_zone(

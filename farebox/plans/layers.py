@@ -12,16 +12,18 @@ overwrite replaces whatever a stopped run left in those periods.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.periods import Period, in_periods, month_list
 from farebox.operators.conform import conform_lookup, conform_versions
-from farebox.operators.duplicates import dedup_exact
-from farebox.operators.enrich import MAX_BROADCAST_ROWS, enrich_zones
+from farebox.operators.duplicates import dedup_exact, dedup_in_parts
+from farebox.operators.enrich import MAX_BROADCAST_ROWS, enrich_zones, fits_broadcast
 from farebox.operators.lineage import stamp_lineage
 from farebox.operators.metrics import daily_metrics, rolling_avg_trips
 from farebox.operators.quality import verdicts
@@ -41,6 +43,9 @@ from farebox.trips import (
 SOURCE_LAYER = {"silver": "bronze", "gold": "silver"}
 STATUS_SCHEMA = "year int, month int, status string"
 
+# Stored bytes whose trips one task deduplicates in memory: over half a million trips.
+BYTES_PER_TASK = 16 << 20
+
 
 @dataclass
 class RunSettings:
@@ -183,8 +188,27 @@ def build_silver(lake: Lake, lookup: DataFrame, build: list[Period], settings: R
     bronze = lake.read_versions("bronze", settings.start, settings.end)
     if not bronze:
         return {}
-    bronze = {v: df.where(in_periods(build)) for v, df in bronze.items()}
-    return lake.write_periods(silver_frame(bronze, lookup, settings), "silver", build, rebalance=True)
+    trips = conform_versions({v: df.where(in_periods(build)) for v, df in bronze.items()}, settings.load_time)
+    stored = [f"bronze/{v}" for v in bronze]
+    return write_distinct_trips(lake, trips, conform_lookup(lookup), "silver", build, stored, settings)
+
+
+def write_distinct_trips(
+    lake: Lake, trips: DataFrame, zones: DataFrame, layer: str, periods: list[Period], stored: list[str], settings: RunSettings
+) -> dict[Period, int]:
+    """Write each distinct trip with its zone names; rows written per period.
+
+    The trips are shuffled once, before they get their names, into tasks that hold one period
+    each.  How many a period needs follows from the bytes of the ``stored`` folders it is read from.
+    """
+    held = Counter()
+    for folder in stored:
+        held.update({p: size.bytes for p, size in lake.folder_sizes(folder, periods).items()})
+    distinct = dedup_in_parts(trips, {p: max(1, ceil(held[p] / BYTES_PER_TASK)) for p in periods})
+    small = fits_broadcast(zones, settings.max_broadcast_rows)
+    # Only a lookup too large to broadcast is joined by a shuffle, which mixes the periods again.
+    rows = enrich_zones(distinct, F.broadcast(zones) if small else zones, None)
+    return lake.write_periods(rows, layer, periods, rebalance=not small)
 
 
 def read_silver(spark: SparkSession, lake: Lake, start, end) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.periods import Period, in_periods, month_list, parse_period, period_index
 from farebox.operators.conform import conform_lookup
-from farebox.operators.enrich import enrich_zones
 from farebox.operators.quality import with_reasons
 from farebox.plans import layers
 from farebox.plans.layers import LayerRun, RunSettings
@@ -123,8 +122,7 @@ def reenrich_silver(
     fresh = [p for p in todo if p not in ready or ready[p].at < silver[p].at]
     if fresh:
         trips = layers.read_silver(spark, lake, settings.start, settings.end).where(in_periods(fresh))
-        trips = trips.select(*CANONICAL_COLUMNS, *PERIOD_COLUMNS).distinct()
-        lake.write_periods(enrich_zones(trips, zones, settings.max_broadcast_rows), staged, fresh, rebalance=True)
+        layers.write_distinct_trips(lake, trips.select(*CANONICAL_COLUMNS, *PERIOD_COLUMNS), zones, staged, fresh, ["silver"], settings)
     written = {}
     if todo:
         rows = lake.read(staged, settings.start, settings.end, schema=layers.SILVER_SCHEMA)

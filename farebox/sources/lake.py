@@ -22,6 +22,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections import defaultdict
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -105,6 +106,24 @@ def _exists_read(reader, path: str, spark: SparkSession):
         raise
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, periods: int = 12):
+    """Let tasks that hold at most so many periods write them side by side, without sorting rows by period.
+
+    Otherwise Spark sorts all rows of a task, which spills them to disk when a task reads a large file.
+    A setting of the session's own is left alone.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(name, "0")) > 0:
+        yield
+        return
+    spark.conf.set(name, periods)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 class Marker(NamedTuple):
     """Rows of a marked write, where known, and when it was marked, in microseconds."""
 
@@ -224,12 +243,13 @@ class Lake:
         out = out.observe(observation, *metrics)
         if sort_within:
             out = out.sortWithinPartitions("year", "month", *sort_within)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(self.path(layer, version))
-        )
+        with nullcontext() if sort_within else unsorted_writes(self.spark):
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("year", "month")
+                .parquet(self.path(layer, version))
+            )
         got = observation.get
         written = {p: int(got[f"rows_{p.year}_{p.month}"]) for p in periods}
         self.clear(layer, [p for p, n in written.items() if n == 0], version)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.functions.periods import Period
+from farebox.operators.duplicates import dedup_in_parts
 from farebox.plans import layers, runs
 from farebox.plans.layers import RunSettings
+from farebox.sources.lake import Lake
 
 
 def run(spark, folder, lake, start, end, raw=None):
@@ -74,3 +76,27 @@ def test_every_trip_counts_once_however_often_its_zone_is_listed(spark, sf_small
     own = runs.M.filter_own_period(runs.deduplicated(spark, sf_small)).count()
     for query in (runs.hourly_demand_by_zone, runs.borough_flows, runs.payment_mix, runs.zone_hourly_rolling_demand):
         assert query(spark, sf_small).agg(F.sum("trips")).first()[0] == own
+
+
+def test_distinct_trips_are_shuffled_once_into_tasks_of_one_period(spark):
+    rows = spark.range(0, 3000, numPartitions=8).selectExpr("2024 AS year", "int(id % 3 + 1) AS month", "id % 500 AS value", "CAST(NULL AS int) AS gap")
+    parts = {Period(2024, 1): 2, Period(2024, 2): 1, Period(2024, 3): 1}
+    found = dedup_in_parts(rows, parts)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(found.collect()) == sorted(rows.distinct().collect())
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("month").alias("months")).collect()
+    assert sorted(r.months for r in tasks) == [[1], [1], [2], [3]]
+
+
+def test_a_stored_trip_takes_one_shuffle(spark, sf_small, monkeypatch):
+    lake, plans, write = runs.new_lake(spark), {}, Lake.write_periods
+
+    def note(self, df, layer, periods, **more):
+        plans[layer] = df._jdf.queryExecution().executedPlan().toString(), more.get("rebalance")
+        return write(self, df, layer, periods, **more)
+
+    monkeypatch.setattr(Lake, "write_periods", note)
+    run(spark, sf_small, lake, (2024, 1), (2024, 2))
+    plan, rebalanced = plans["silver"]
+    assert plan.count("Exchange ") - plan.count("BroadcastExchange ") == 1 and not rebalanced
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")) == 0
