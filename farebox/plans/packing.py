@@ -6,12 +6,13 @@ its time on opening them.  ``compact_layer`` rewrites the months that hold too m
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.periods import Period, in_periods, period_index
+from farebox.functions.periods import Period, in_periods
 from farebox.plans.layers import RunSettings
 from farebox.sources.lake import FolderSize, Lake, path_exists
 
@@ -29,16 +30,14 @@ def is_crowded(size: FolderSize, target_bytes: int) -> bool:
 
 
 def pack(rows: DataFrame, parts: dict[Period, int]) -> DataFrame:
-    """Deal the rows of each period over so many tasks, none of which holds two periods.
+    """Have the stored rows of each period read by so many tasks, none of which holds two periods.
 
-    The part of a row depends on its contents alone, so a repeated task yields the same rows.
+    Each task reads whole files or splits one after the other, so no row is shuffled.
     """
-    starts, total = {}, 0
-    for p, n in sorted(parts.items()):
-        starts[p], total = total, total + n
-    known = lambda values: F.create_map(*[F.lit(x) for p, v in values.items() for x in (p.index, v)])[period_index()]
-    task = known(starts) + F.pmod(F.xxhash64(*rows.columns), known(parts))
-    return rows.where(in_periods(parts)).repartitionById(total, task.cast("int"))
+    dealt = [rows.where(in_periods([p])).coalesce(n) for p, n in sorted(parts.items())]
+    # Spark runs a union of single tasks as one task unless another branch differs; this one has no task.
+    spark = rows.sparkSession
+    return reduce(DataFrame.unionAll, dealt, spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
 
 
 def compact_layer(

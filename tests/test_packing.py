@@ -46,6 +46,13 @@ def test_large_periods_get_several_files(spark, lake):
     assert not packing.is_crowded(FolderSize(8, 4 * 100), 100) and packing.is_crowded(FolderSize(9, 4 * 100), 100)
 
 
+def test_packing_shuffles_no_row(spark, lake):
+    for parts in ({MONTHS[0]: 2, MONTHS[1]: 1}, dict.fromkeys(MONTHS, 1)):
+        packed = packing.pack(lake.read("silver", *MONTHS[::2]), parts)
+        assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString()
+        assert packed.rdd.getNumPartitions() == 3
+
+
 @pytest.mark.parametrize("step,call", [("write_periods", 1), ("write_periods", 2), ("mark", 1), ("mark", 2), ("clear_all", 1)])
 def test_a_stopped_run_is_made_good_by_the_next(spark, lake, monkeypatch, step, call):
     rows, calls, real = silver_rows(spark, lake), [], getattr(Lake, step)
