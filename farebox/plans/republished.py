@@ -32,10 +32,17 @@ def changed_rows(old: list[DataFrame], new: list[DataFrame]) -> DataFrame:
 
     Rows are equal when all columns are, NULL equal to NULL; a column that one side lacks is NULL
     there.  A row counts as often as it occurs, and its copies collapse before the shuffle.
+
+    Rows are compared by a digest of 128 bits, so that none is shuffled or kept in memory as a whole.
+    Two different rows of a billion share one with a chance below 1 in 10 ** 20.
     """
     sides = [df.withColumns({"_old": F.lit(side), "_new": F.lit(1 - side)}) for side, dfs in ((1, old), (0, new)) for df in dfs]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
-    per_row = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns if c not in ("_old", "_new")]).agg(
+    values = [F.col(f"`{c}`") for c in rows.columns if c not in ("_old", "_new", *PERIOD_COLUMNS)]
+    # Hashes pass over NULLs, so where they stand is hashed as well.
+    absent = [F.isnull(v) for v in values]
+    digest = [F.xxhash64(*values, *absent).alias("_digest"), F.xxhash64(*absent, *reversed(values)).alias("_second_digest")]
+    per_row = rows.select(*PERIOD_COLUMNS, *digest, "_old", "_new").groupBy(*PERIOD_COLUMNS, "_digest", "_second_digest").agg(
         F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
     surplus = F.col("_old") - F.col("_new")
     return per_row.groupBy(*PERIOD_COLUMNS).agg(

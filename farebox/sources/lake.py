@@ -26,11 +26,11 @@ from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.periods import Period, in_periods, in_range, parse_period
+from farebox.functions.periods import Period, in_periods, in_range, parse_period, period_index
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -124,6 +124,15 @@ def unsorted_writes(spark: SparkSession, periods: int = 12):
         spark.conf.unset(name)
 
 
+def rows_per_period(periods: int) -> Column:
+    """Rows of each of at most so many periods, as one aggregate: a row costs the same however many there are.
+
+    A histogram with a bin for every value counts exactly.  Bins stand half-way between two periods'
+    numbers, so that rounding never moves one to another period; a period may have several bins.
+    """
+    return F.histogram_numeric(period_index() + F.lit(0.5).cast("double"), F.lit(max(2, periods))).alias("rows")
+
+
 class Marker(NamedTuple):
     """Rows of a marked write, where known, and when it was marked, in microseconds."""
 
@@ -233,14 +242,8 @@ class Lake:
             return {}
         df = df.where(in_periods(periods))
         observation = Observation(f"write-{layer}-{uuid.uuid4().hex[:8]}")
-        metrics = [
-            F.count_if((F.col("year") == p.year) & (F.col("month") == p.month)).alias(
-                f"rows_{p.year}_{p.month}"
-            )
-            for p in periods
-        ]
         out = df.hint("rebalance", "year", "month") if rebalance else df
-        out = out.observe(observation, *metrics)
+        out = out.observe(observation, rows_per_period(len(periods)))
         if sort_within:
             out = out.sortWithinPartitions("year", "month", *sort_within)
         with nullcontext() if sort_within else unsorted_writes(self.spark):
@@ -250,8 +253,9 @@ class Lake:
                 .partitionBy("year", "month")
                 .parquet(self.path(layer, version))
             )
-        got = observation.get
-        written = {p: int(got[f"rows_{p.year}_{p.month}"]) for p in periods}
+        written = dict.fromkeys(periods, 0)
+        for bin in observation.get["rows"] or []:
+            written[Period.from_index(int(bin.x))] += int(bin.y)
         self.clear(layer, [p for p, n in written.items() if n == 0], version)
         if mark:
             self.mark(layer, written)

@@ -100,3 +100,13 @@ def test_a_stored_trip_takes_one_shuffle(spark, sf_small, monkeypatch):
     plan, rebalanced = plans["silver"]
     assert plan.count("Exchange ") - plan.count("BroadcastExchange ") == 1 and not rebalanced
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")) == 0
+
+
+def test_rows_written_are_counted_by_one_aggregate_for_all_periods(spark, monkeypatch):
+    months = [Period(y, m) for y in (2021, 2022, 2023, 2024) for m in range(1, 13)]
+    rows = spark.range(0, 50_000, numPartitions=16).selectExpr("id", "int(2021 + sqrt(id) % 47 / 12) AS year", "int(sqrt(id) % 47 % 12 + 1) AS month")
+    metrics, observe = [], type(rows).observe
+    monkeypatch.setattr(type(rows), "observe", lambda self, name, *given: metrics.append(len(given)) or observe(self, name, *given))
+    written = runs.new_lake(spark).write_periods(rows, "numbers", months)
+    assert written == {p: 0 for p in months} | {Period(r.year, r.month): r["count"] for r in rows.groupBy("year", "month").count().collect()}
+    assert written[months[-1]] == 0 < written[months[0]] and metrics == [1]

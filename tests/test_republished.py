@@ -82,3 +82,11 @@ def test_rows_count_as_often_as_they_occur(spark):
     new = spark.createDataFrame([(2024, 1, 1.0)] * 2 + [(2024, 1, 2.0)], "year int, month int, a double")
     assert [tuple(r) for r in changed_rows([old], [new]).collect()] == [(2024, 1, 4, 3, 2, 1)]
     assert changed_rows([], [new]).first().rows_added == 3
+
+
+def test_rows_are_compared_by_digests_that_tell_where_a_null_stands(spark):
+    rows = spark.createDataFrame([(2024, 1, None, "x"), (2024, 1, "x", None)], "year int, month int, a string, b string")
+    found = changed_rows([rows.where("a IS NULL")], [rows.where("b IS NULL")])
+    assert [tuple(r) for r in found.collect()] == [(2024, 1, 1, 1, 1, 1)]
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffles and not any(" a#" in line or " b#" in line for line in shuffles)
